@@ -64,7 +64,7 @@ def activity_histogram(prepared: DataFrame, key: str, bins: int = 50) -> DataFra
         return counts.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(1).alias("bin"), F.lit(float(lo)).alias("lower"), F.lit(float(lo)).alias("upper"), "n")
     binned = counts.select(
-        F.least(F.lit(bins).cast("long"), F.floor((F.col("c") - F.lit(lo)) * bins / F.lit(span)) + 1)
+        F.least(F.lit(bins).cast("long"), F.expr(f"((c - {int(lo)}) * {int(bins)}) div {int(span)}") + 1)
         .cast("int").alias("bin")
     ).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))

@@ -261,12 +261,12 @@ def _core_rounds_sql(source: str, rounds: int = 12, min_user: int = MIN_USER, mi
     parts, prev = [], source
     for i in range(1, rounds + 1):
         parts.append(
-            f"r{i}u AS (SELECT * FROM {prev} WHERE user_id IN "
+            f"r{i}u AS MATERIALIZED (SELECT * FROM {prev} WHERE user_id IN "
             f"(SELECT user_id FROM {prev} GROUP BY user_id HAVING count(*) >= {min_user})),\n"
-            f"r{i} AS (SELECT * FROM r{i}u WHERE item_id IN "
+            f"r{i} AS MATERIALIZED (SELECT * FROM r{i}u WHERE item_id IN "
             f"(SELECT item_id FROM r{i}u GROUP BY item_id HAVING count(*) >= {min_item}))")
         prev = f"r{i}"
-    return ",\n".join(parts) + f",\ncore AS (SELECT * FROM r{rounds})"
+    return ",\n".join(parts) + f",\ncore AS MATERIALIZED (SELECT * FROM r{rounds})"
 
 
 COMPLETE_REVIEWS_SQL = """
@@ -275,7 +275,7 @@ complete AS (
   FROM reviews
   WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
 ),
-deduped AS (
+deduped AS MATERIALIZED (
   SELECT user_id, item_id, rating, ts FROM complete
   QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts, rating) = 1
 )"""
@@ -295,14 +295,14 @@ catalog_text AS (
                       nullif(f_description, '')) AS combined_text
   FROM catalog_flat
 ),
-catalog AS (
+catalog AS MATERIALIZED (
   SELECT * FROM catalog_text
   QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY rating_number DESC NULLS LAST, title,
           average_rating DESC NULLS LAST, price DESC NULLS LAST, combined_text) = 1
 )"""
 
 DICTIONARY_CTES_SQL = """
-normalized AS (
+normalized AS MATERIALIZED (
   SELECT core.*, CASE WHEN b.hi > b.lo THEN (rating - b.lo) / (b.hi - b.lo) ELSE 1.0 END AS rating_normalized
   FROM core, (SELECT min(rating) AS lo, max(rating) AS hi FROM core) b
 ),
@@ -312,17 +312,17 @@ user_firsts AS (
 item_firsts AS (
   SELECT item_id, arg_min(user_id, (ts, user_id)) AS fu, min(ts) AS ft FROM core GROUP BY item_id
 ),
-user_dict AS (
+user_dict AS MATERIALIZED (
   SELECT user_id AS id, CAST(row_number() OVER (ORDER BY ft, fi, user_id) - 1 AS INTEGER) AS idx FROM user_firsts
 ),
-item_dict AS (
+item_dict AS MATERIALIZED (
   SELECT item_id AS id, CAST(row_number() OVER (ORDER BY ft, fu, item_id) - 1 AS INTEGER) AS idx FROM item_firsts
 ),
-prepared AS (
+prepared AS MATERIALIZED (
   SELECT n.user_id, n.item_id, n.rating, n.ts, n.rating_normalized, u.idx AS user_idx, i.idx AS item_idx
   FROM normalized n JOIN user_dict u ON n.user_id = u.id JOIN item_dict i ON n.item_id = i.id
 ),
-restricted AS (
+restricted AS MATERIALIZED (
   SELECT * FROM catalog WHERE item_id IN (SELECT item_id FROM core)
 )"""
 
