@@ -148,11 +148,15 @@ def _exclusion_mask(scorer: Scorer, q: pd.DataFrame, x: pd.DataFrame, cids: np.n
     return mask
 
 
-def _top_rows(scores: np.ndarray, mask: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _top_rows(scores: np.ndarray, mask: np.ndarray, k: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and key of each row's first ``k`` unmasked entries by
-    (rounded score desc, column asc); columns are in candidate id order."""
+    (rounded score desc, column asc); columns are in candidate id order.
+    ``k`` None keeps every unmasked entry."""
     key = np.round(scores, SCORE_DECIMALS)
     key = np.where(mask, -np.inf, key)
+    if k is None:
+        rows, cols = np.nonzero(~mask)
+        return rows, cols, key[rows, cols]
     take = min(k, key.shape[1])
     order = np.argsort(-key, axis=1, kind="stable")[:, :take]
     rows = np.repeat(np.arange(key.shape[0]), take)
@@ -218,37 +222,116 @@ def block_counts(n_queries: int, n_candidates: int, parallelism: int, query_bloc
     return b_q, b_c
 
 
-def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, scorer: Scorer,
+def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scorer: Scorer,
                   exclude: DataFrame | None = None, query_block: int = 512,
                   candidate_block: int | None = None) -> DataFrame:
     """The first ``k`` candidates of every query by ``scorer``.
 
     Returns ``qid, rank, cid, score`` (plus ``alpha, cf_contribution,
     cb_contribution`` for blends; ranks are per query and alpha). Queries whose
-    candidates are all excluded return fewer rows or none.
+    candidates are all excluded return fewer rows or none. With ``k`` None every
+    non-excluded pair is returned, without ``rank``.
     """
-    spark = queries.sparkSession
     if candidate_block is None:
         candidate_block = 512 if scorer.kind in ("text", "blend") else 2048
     q_cols = ["qid"] + scorer.query_columns()
     c_cols = ["cid"] + scorer.candidate_columns()
     queries = queries.select(*q_cols)
     candidates = candidates.select(*c_cols)
-    n_q, n_c = queries.count(), candidates.count()
-    parallelism = spark.sparkContext.defaultParallelism
-    b_q, b_c = block_counts(n_q, n_c, parallelism, query_block, candidate_block)
-    q = (queries.withColumn("lb", F.pmod(F.xxhash64("qid"), F.lit(b_q)))
-         .withColumn("rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_c - 1).cast("long")))))
+    pairs = None
     if exclude is not None:
-        pairs = exclude.select("qid", F.col("cid").alias("x_cid")).distinct().select(
-            "qid", "x_cid",
-            F.pmod(F.xxhash64("qid"), F.lit(b_q)).alias("lb"),
-            F.pmod(F.xxhash64("x_cid"), F.lit(b_c)).alias("rb"))
-        q = q.withColumn("x_cid", F.lit(None).cast("string")).unionByName(pairs, allowMissingColumns=True)
-    c = (candidates.withColumn("rb", F.pmod(F.xxhash64("cid"), F.lit(b_c)))
-         .withColumn("lb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_q - 1).cast("long")))))
+        pairs = exclude.select("qid", F.col("cid").alias("x_cid")).distinct()
+    q, c, _, _ = _block_pairs(queries, candidates, pairs, query_block, candidate_block)
     scored = q.groupBy("lb", "rb").cogroup(c.groupBy("lb", "rb")).applyInPandas(
         _block_function(scorer, k), _schema(scorer))
+    if k is None:
+        return scored.drop("key")
     keys = ["qid"] + (["alpha"] if scorer.kind == "blend" else [])
     ranked = top_k_per_key(scored, keys, [F.col("key").desc(), F.col("cid").asc()], k)
     return ranked.drop("key")
+
+
+def _block_pairs(queries: DataFrame, candidates: DataFrame, extra: DataFrame | None,
+                 query_block: int, candidate_block: int) -> tuple[DataFrame, DataFrame, int, int]:
+    """Both sides tagged with their block pair; ``extra (qid, x_cid, ...)`` rows
+    travel with the query side into the group of their (query, candidate) blocks."""
+    spark = queries.sparkSession
+    n_q, n_c = queries.count(), candidates.count()
+    b_q, b_c = block_counts(n_q, n_c, spark.sparkContext.defaultParallelism, query_block, candidate_block)
+    q = (queries.withColumn("lb", F.pmod(F.xxhash64("qid"), F.lit(b_q)))
+         .withColumn("rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_c - 1).cast("long")))))
+    c = (candidates.withColumn("rb", F.pmod(F.xxhash64("cid"), F.lit(b_c)))
+         .withColumn("lb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_q - 1).cast("long")))))
+    if extra is not None:
+        tagged = extra.withColumn("lb", F.pmod(F.xxhash64("qid"), F.lit(b_q))).withColumn(
+            "rb", F.pmod(F.xxhash64("x_cid"), F.lit(b_c)))
+        q = q.withColumn("x_cid", F.lit(None).cast("string")).unionByName(tagged, allowMissingColumns=True)
+    return q, c, b_q, b_c
+
+
+def _auc_function():
+    empty = {"qid": [], "pos": [], "below": [], "n_neg": []}
+
+    def count_block(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+        is_x, is_p = q["x_cid"].notna(), q["p_cid"].notna()
+        pairs, pos, q = q[is_x], q[is_p], q[~is_x & ~is_p].reset_index(drop=True)
+        if q.empty or pos.empty:
+            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+        c = c.reset_index(drop=True)
+        position = {cid: j for j, cid in enumerate(c["cid"])}
+        row = {qid: i for i, qid in enumerate(q["qid"])}
+        scores = _dense(q["vec"]) @ _dense(c["vec"]).T
+        scores = scores + q["bias"].to_numpy(np.float64)[:, None] + c["bias"].to_numpy(np.float64)[None, :]
+        key = np.round(scores, SCORE_DECIMALS)
+        excluded = np.zeros(key.shape, dtype=bool)
+        for qid, cid in zip(pairs["qid"], pairs["x_cid"]):
+            i, j = row.get(qid), position.get(cid)
+            if i is not None and j is not None:
+                excluded[i, j] = True
+        frames = []
+        for qid, group in pos.groupby("qid", sort=False):
+            i = row.get(qid)
+            if i is None:
+                continue
+            negs = np.sort(key[i, ~excluded[i]])
+            pk = group["p_key"].to_numpy(np.float64)
+            frames.append(pd.DataFrame({
+                "qid": qid, "pos": group["p_cid"].to_numpy(object),
+                "below": np.searchsorted(negs, pk, side="left").astype(np.int64),
+                "n_neg": np.int64(negs.size)}))
+        if not frames:
+            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+        return pd.concat(frames, ignore_index=True)
+    return count_block
+
+
+def blocked_auc(queries: DataFrame, candidates: DataFrame, positives: DataFrame, excluded: DataFrame,
+                query_block: int = 512, candidate_block: int = 2048) -> DataFrame:
+    """Per-query AUC of dot-plus-bias scores.
+
+    ``queries (qid, vec, bias)``; ``positives (qid, cid, key)`` are each query's
+    positive candidates with their scores rounded as ranking rounds them;
+    ``excluded (qid, cid)`` lists every candidate that is not a negative (the
+    positives and anything else left out). Positives travel to every candidate
+    block of their query, exclusions only to their own block. In each block
+    pair every positive counts the block's negatives scoring strictly lower;
+    counts are summed over blocks. Returns ``(qid, auc)`` for queries with at
+    least one positive and one negative.
+    """
+    x = excluded.select("qid", F.col("cid").alias("x_cid")).distinct()
+    q, c, b_q, b_c = _block_pairs(queries.select("qid", "vec", "bias"), candidates.select("cid", "vec", "bias"),
+                                  x, query_block, candidate_block)
+    pos = (positives.select("qid", F.col("cid").alias("p_cid"), F.col("key").alias("p_key"))
+           .withColumn("lb", F.pmod(F.xxhash64("qid"), F.lit(b_q)))
+           .withColumn("rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_c - 1).cast("long")))))
+    q = q.withColumn("p_cid", F.lit(None).cast("string")).withColumn("p_key", F.lit(None).cast("double")).unionByName(
+        pos, allowMissingColumns=True)
+    counted = q.groupBy("lb", "rb").cogroup(c.groupBy("lb", "rb")).applyInPandas(
+        _auc_function(), "qid string, pos string, below long, n_neg long")
+    per_pos = counted.groupBy("qid", "pos").agg(F.sum("below").alias("below"), F.sum("n_neg").alias("n_neg"))
+    per_user = per_pos.groupBy("qid").agg(F.sum("below").alias("below"), F.count(F.lit(1)).alias("p"),
+                                          F.max("n_neg").alias("n"))
+    return per_user.filter((F.col("p") > 0) & (F.col("n") > 0)).select(
+        "qid", (F.col("below") / (F.col("p") * F.col("n"))).alias("auc"))
