@@ -97,10 +97,11 @@ def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, how:
     rows is spread over many tasks instead of one.
     """
     on = [on] if isinstance(on, str) else list(on)
+    columns = df.columns
     keys = keys.select(*on).distinct()
     if keys.count() <= BROADCAST_KEY_ROWS:
-        return df.join(F.broadcast(keys), on, how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(JOIN_SALT_BUCKETS))
+        return df.join(F.broadcast(keys), on, how).select(*columns)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(JOIN_SALT_BUCKETS))
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.lit(JOIN_SALT_BUCKETS - 1).cast("long"))))
-    return df.withColumn("_salt", salt).join(salted_keys, on + ["_salt"], how).drop("_salt")
+    return df.withColumn("_salt", salt).join(salted_keys, on + ["_salt"], how).select(*columns)

@@ -45,10 +45,12 @@ def tokenize(texts: DataFrame, stop_words: Sequence[str], text_col: str = "combi
     return texts.select("item_id", tokens(F.col(text_col), stop_words).alias("tokens"))
 
 
-def term_counts(tokenized: DataFrame) -> DataFrame:
-    """``(item_id, term, n)``: occurrences of each 1- and 2-word term per item."""
+def term_counts(tokenized: DataFrame, ngram_max: int = 2) -> DataFrame:
+    """``(item_id, term, n)``: occurrences of each 1-word (and, with ``ngram_max``
+    2, 2-word) term per item."""
+    terms = unigrams_and_bigrams(F.col("tokens")) if ngram_max >= 2 else F.col("tokens")
     return (
-        tokenized.select("item_id", F.explode(unigrams_and_bigrams(F.col("tokens"))).alias("term"))
+        tokenized.select("item_id", F.explode(terms).alias("term"))
         .groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -106,7 +108,7 @@ def fit_content_model(catalog: DataFrame, stop_words: Sequence[str],
     empty texts included in N."""
     items = catalog.select("item_id", *(["title"] if "title" in catalog.columns else []))
     n_docs = catalog.count()
-    counts = term_counts(tokenize(catalog, stop_words))
+    counts = term_counts(tokenize(catalog, stop_words), settings.ngram_max)
     vocab = vocabulary(counts, n_docs, settings)
     weights = tfidf(counts, vocab, settings.max_features is not None)
     return ContentModel(vocab, weights, items, n_docs)

@@ -1,63 +1,66 @@
-"""Compare a Spark result with the same result stated in SQL and run by DuckDB."""
+"""Compare a Spark result with the same result stated in SQL and run by DuckDB.
+
+Rows are compared as multisets of plain Python values (null and NaN kept apart),
+with floating-point values rounded to 6 decimals.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("reviews", "item_meta", "review_feed", "requests", "item_vectors", "user_vectors", "stop_words")
 
 
-def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return ("0", "")
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, bool):
+        return ("5", int(v))
+    if isinstance(v, (int, float, decimal.Decimal)):
+        f = float(v)
+        if math.isnan(f):
             return ("1", "nan")
-        return ("2", round(v, 6))
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+        return ("2", round(f, 6))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("4", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("4", v.isoformat())
+    if isinstance(v, dict):
+        return ("7", tuple(_norm(x) for x in v.values()))
+    if hasattr(v, "asDict"):
+        return ("7", tuple(_norm(x) for x in v))
     if isinstance(v, (list, tuple)):
         return ("3", tuple(_norm(x) for x in v))
-    if isinstance(v, pd.Timestamp):
-        return ("4", v.tz_localize(None) if v.tzinfo else v)
-    try:
-        if pd.isna(v):
-            return ("0", "")
-    except (TypeError, ValueError):
-        pass
-    if isinstance(v, bool):
-        return ("5", int(v))
-    if isinstance(v, int):
-        return ("2", round(float(v), 6))
     return ("6", str(v))
 
 
-def rows_of(df: pd.DataFrame, columns) -> list:
-    return sorted(tuple(_norm(r[c]) for c in columns) for _, r in df.iterrows())
-
-
-def assert_same(spark_df, sql: str, data_dir: str, columns=None) -> None:
-    """Spark and DuckDB give the same multiset of rows (floats to 6 places)."""
-    got = spark_df.toPandas()
-    want = duckdb_result(sql, data_dir)
-    columns = list(columns or got.columns)
-    assert list(want.columns)[: len(columns)] == columns or set(columns) <= set(want.columns), (
-        f"columns differ: {list(want.columns)} vs {columns}")
-    g, w = rows_of(got, columns), rows_of(want, columns)
-    assert len(g) == len(w), f"row counts differ: spark {len(g)} duckdb {len(w)}"
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+def assert_same(spark_df, sql: str, data_dir: str) -> None:
+    """Spark and DuckDB give the same columns and the same multiset of rows."""
+    names, want_rows = duckdb_rows(sql, data_dir)
+    got_rows = spark_df.collect()
+    columns = spark_df.columns
+    assert names == columns, f"columns differ: duckdb {names} vs spark {columns}"
+    got = sorted(tuple(_norm(x) for x in r) for r in got_rows)
+    want = sorted(tuple(_norm(x) for x in r) for r in want_rows)
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
+    bad = [(a, b) for a, b in zip(got, want) if a != b]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
