@@ -270,15 +270,16 @@ def _block_pairs(queries: DataFrame, candidates: DataFrame, extra: DataFrame | N
 
 
 def _auc_function():
-    empty = {"qid": [], "pos": [], "below": [], "n_neg": []}
+    empty = {"qid": pd.Series([], dtype=object), "pos": pd.Series([], dtype=object),
+             "below": pd.Series([], dtype="int64"), "n_neg": pd.Series([], dtype="int64")}
 
     def count_block(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+            return pd.DataFrame(empty)
         is_x, is_p = q["x_cid"].notna(), q["p_cid"].notna()
         pairs, pos, q = q[is_x], q[is_p], q[~is_x & ~is_p].reset_index(drop=True)
         if q.empty or pos.empty:
-            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+            return pd.DataFrame(empty)
         c = c.reset_index(drop=True)
         position = {cid: j for j, cid in enumerate(c["cid"])}
         row = {qid: i for i, qid in enumerate(q["qid"])}
@@ -298,11 +299,11 @@ def _auc_function():
             negs = np.sort(key[i, ~excluded[i]])
             pk = group["p_key"].to_numpy(np.float64)
             frames.append(pd.DataFrame({
-                "qid": qid, "pos": group["p_cid"].to_numpy(object),
+                "qid": np.full(len(pk), qid, dtype=object), "pos": group["p_cid"].to_numpy(object),
                 "below": np.searchsorted(negs, pk, side="left").astype(np.int64),
-                "n_neg": np.int64(negs.size)}))
+                "n_neg": np.full(len(pk), negs.size, dtype=np.int64)}))
         if not frames:
-            return pd.DataFrame(empty).astype({"below": "int64", "n_neg": "int64"})
+            return pd.DataFrame(empty)
         return pd.concat(frames, ignore_index=True)
     return count_block
 

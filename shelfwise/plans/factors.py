@@ -412,3 +412,68 @@ hashed AS (
 ),
 ordered AS (SELECT *, row_number() OVER (ORDER BY h, user_id, item_id) AS pos, count(*) OVER () AS n FROM hashed)
 SELECT user_id, item_id, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM ordered"""
+
+_SPLIT_CTES = """,
+split_hashed AS (
+  SELECT user_id, item_id,
+         CAST(('0x' || substr(md5('42' || chr(31) || user_id || chr(31) || item_id), 1, 8)) AS BIGINT) AS h
+  FROM prepared
+),
+split_ordered AS (
+  SELECT *, row_number() OVER (ORDER BY h, user_id, item_id) AS pos, count(*) OVER () AS n FROM split_hashed
+),
+split AS MATERIALIZED (
+  SELECT user_id, item_id, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM split_ordered
+),
+train AS (SELECT user_id, item_id FROM split WHERE split = 'train'),
+test AS (SELECT user_id, item_id FROM split WHERE split = 'test'),
+uv AS (SELECT user_id, CAST(features AS DOUBLE[]) AS f, bias FROM user_vectors),
+iv AS (SELECT item_id, CAST(features AS DOUBLE[]) AS f, bias FROM item_vectors),
+split_scores AS MATERIALIZED (
+  SELECT u.user_id, i.item_id, list_dot_product(u.f, i.f) + u.bias + i.bias AS score
+  FROM uv u, iv i WHERE u.user_id IN (SELECT user_id FROM split)
+)"""
+
+FACTOR_PRECISION_RECALL_SQL = PREPARED_CTES_SQL + _SPLIT_CTES + """,
+part_users AS (
+  SELECT DISTINCT 'train' AS part, user_id FROM train WHERE user_id IN (SELECT user_id FROM uv)
+  UNION ALL SELECT DISTINCT 'test', user_id FROM test WHERE user_id IN (SELECT user_id FROM uv)
+),
+ranked AS (
+  SELECT p.part, s.user_id, s.item_id,
+         row_number() OVER (PARTITION BY p.part, s.user_id ORDER BY round(s.score, 9) DESC, s.item_id) AS rank
+  FROM part_users p JOIN split_scores s USING (user_id)
+  WHERE p.part = 'train' OR NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = s.user_id AND t.item_id = s.item_id)
+),
+truth AS (SELECT 'train' AS part, * FROM train UNION ALL SELECT 'test', * FROM test),
+per_user AS (
+  SELECT p.part, p.user_id,
+         (SELECT count(*) FROM ranked r JOIN truth t ON t.part = r.part AND t.user_id = r.user_id AND t.item_id = r.item_id
+          WHERE r.part = p.part AND r.user_id = p.user_id AND r.rank <= 10) AS hits,
+         (SELECT count(*) FROM truth t WHERE t.part = p.part AND t.user_id = p.user_id) AS a
+  FROM part_users p
+)
+SELECT part AS split, avg(hits / 10) AS precision, avg(hits / a) AS recall, count(*) AS n_users
+FROM per_user GROUP BY part"""
+
+FACTOR_AUC_SQL = PREPARED_CTES_SQL + _SPLIT_CTES + """,
+part_users AS (
+  SELECT DISTINCT 'train' AS part, user_id FROM train WHERE user_id IN (SELECT user_id FROM uv)
+  UNION ALL SELECT DISTINCT 'test', user_id FROM test WHERE user_id IN (SELECT user_id FROM uv)
+),
+labelled AS (
+  SELECT p.part, s.user_id, s.item_id, s.score,
+         EXISTS (SELECT 1 FROM split x WHERE x.split = p.part AND x.user_id = s.user_id AND x.item_id = s.item_id) AS pos,
+         p.part = 'test' AND EXISTS (SELECT 1 FROM train t WHERE t.user_id = s.user_id AND t.item_id = s.item_id)
+           AS skip
+  FROM part_users p JOIN split_scores s USING (user_id)
+),
+per_user AS (
+  SELECT a.part, a.user_id,
+         sum(CASE WHEN a.score > b.score THEN 1 ELSE 0 END) AS wins,
+         count(DISTINCT a.item_id) AS np, count(DISTINCT b.item_id) AS nn
+  FROM labelled a JOIN labelled b ON a.part = b.part AND a.user_id = b.user_id
+  WHERE a.pos AND NOT b.pos AND NOT b.skip
+  GROUP BY a.part, a.user_id
+)
+SELECT part AS split, avg(wins / (np * nn)) AS auc, count(*) AS n_users FROM per_user GROUP BY part"""
