@@ -225,6 +225,14 @@ def train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.model_table(M.train_als(prepared_tables(spark, data_dir).interactions, seed=SEED))
 
 
+def train_ranking_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factors and item biases under the WARP ranking loss: 64 factors, learning
+    rate 0.05, 20 epochs, up to 10 sampled negatives per positive."""
+    from ..operators.warp import WarpSettings, train_warp
+    model = train_warp(prepared_tables(spark, data_dir).interactions, WarpSettings(seed=SEED))
+    return M.model_table(model)
+
+
 def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split 80/20 for the reported metrics, fit on all rows, store both tables.
 

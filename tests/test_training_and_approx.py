@@ -43,6 +43,23 @@ def test_als_beats_popularity_on_planted_groups(spark):
     assert als > pop + 0.05, (als, pop)
 
 
+def test_warp_beats_popularity_on_planted_groups(spark):
+    from shelfwise.operators.warp import WarpSettings, train_warp
+
+    data = _planted(spark)
+    split = E.random_split(data, seed=11)
+    train = data.join(split.filter(F.col("split") == "train").select("user_id", "item_id"), ["user_id", "item_id"])
+    test = split.filter(F.col("split") == "test").select("user_id", "item_id")
+    model = train_warp(train, WarpSettings(rank=16, epochs=4, seed=3))
+    again = train_warp(train, WarpSettings(rank=16, epochs=4, seed=3))
+    assert sorted(model.items.collect()) == sorted(again.items.collect())
+    users = test.select("user_id").distinct()
+    seen = train.select("user_id", "item_id")
+    warp = E.ranking_metrics(users, test, M.recommend(users, model, seen, 10), 10).first().ndcg
+    pop = E.ranking_metrics(users, test, popularity_predictions(users, seen, train, 10), 10).first().ndcg
+    assert warp > pop + 0.05, (warp, pop)
+
+
 def test_distinct_counts_within_five_percent(spark, data_root):
     rows = _complete(spark, os.path.join(data_root, "sf0.01"))
     est = A.distinct_counts(rows).first()
