@@ -54,22 +54,34 @@ def best_alpha_of(grid: DataFrame) -> tuple[float, float]:
     return float(best["alpha"]), float(best["ndcg"])
 
 
-def fit_blend(spark: SparkSession, data_dir: str, path: str) -> dict:
-    """Tune alpha on the validation users and store the blend model under ``path``:
-    parameters as JSON and the popular list as a table."""
-    factors = stored_model(spark, data_dir)
-    content = content_model(spark, data_dir)
+def fit_blend_with(spark: SparkSession, prepared: DataFrame, factors: M.FactorModel, content: C.ContentModel,
+                   path: str, tuning_factors: M.FactorModel | None = None) -> dict:
+    """Tune alpha on the validation users of ``prepared`` and store the blend
+    model under ``path``: parameters as JSON and the popular list as a table.
+
+    ``tuning_factors``, when given, is a factor model trained without the
+    held-out truth rows; alpha is tuned with it so that the truth was never
+    trained on, while the stored bounds come from ``factors``, the model that
+    will serve.
+    """
     lo, hi = M.score_bounds(factors)
-    params = B.BlendParams(B.ALPHA_GRID[0], lo, hi)
-    grid = alpha_grid_of(holdout(spark, data_dir), factors, content, params)
+    split = E.holdout_split(E.sample_users(prepared, 200), prepared)
+    tuner = tuning_factors or factors
+    t_lo, t_hi = (lo, hi) if tuning_factors is None else M.score_bounds(tuning_factors)
+    grid = alpha_grid_of(split, tuner, content, B.BlendParams(B.ALPHA_GRID[0], t_lo, t_hi))
     alpha, ndcg = best_alpha_of(grid)
     out = {"alpha": alpha, "cf_min": lo, "cf_max": hi, "cb_min": 0.0, "cb_max": 1.0, "best_ndcg": ndcg}
     save_blend_params(spark, out, path)
-    popular = S.item_popularity(prepared_tables(spark, data_dir).interactions, POPULAR_LENGTH)
-    popular.write.mode("overwrite").parquet(f"{path}/popular")
+    S.item_popularity(prepared, POPULAR_LENGTH).write.mode("overwrite").parquet(f"{path}/popular")
     return out
 
 
+def fit_blend(spark: SparkSession, data_dir: str, path: str) -> dict:
+    """Tune alpha for the stored factor tables and text model of ``data_dir``."""
+    return fit_blend_with(spark, prepared_tables(spark, data_dir).interactions, stored_model(spark, data_dir),
+                          content_model(spark, data_dir), path)
+
+
 def save_blend_params(spark: SparkSession, params: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{path}/params")

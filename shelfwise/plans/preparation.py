@@ -76,7 +76,7 @@ def run_preparation(spark: SparkSession, reviews: DataFrame, item_meta: DataFram
     statistics (JSON) and the stage counts.
     """
     reviews, item_meta = validate_tables(reviews, item_meta)
-    raw = read_interactions(reviews).select(*P.INTERACTION_COLUMNS)
+    raw = reviews.select("user_id", F.col("parent_asin").alias("item_id"), "rating", F.col("timestamp").alias("ts"))
     complete = P.drop_missing_interactions(raw)
     deduped = P.dedupe_interactions(complete)
     core = P.k_core(deduped, min_user, min_item)
