@@ -16,7 +16,8 @@ from ..session import fresh_dir, job_dir
 from ..sources.tables import ITEM_META_SCHEMA, REVIEWS_SCHEMA, read_table, table_path
 from ..streaming import feed_streams as ST
 from .factors import stored_model
-from .preparation import (MIN_ITEM, MIN_USER, _complete, _exists, cleaned_interactions, prepared_tables)
+from .preparation import (COMPLETE_REVIEWS_SQL, MIN_ITEM, MIN_USER, PREPARED_CTES_SQL, _complete, _core_rounds_sql,
+                          _exists, cleaned_interactions, prepared_tables)
 
 
 def feed_source(data_dir: str) -> str:
@@ -160,3 +161,90 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.new_user_activity(spark, _ingest_dir(spark, data_dir), read_table(spark, data_dir, "user_vectors"))
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+
+_FEED_CTES = """
+feed_first AS MATERIALIZED (
+  SELECT * FROM review_feed
+  QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY arrived_at, op NULLS FIRST, user_id NULLS FIRST,
+          parent_asin NULLS FIRST, rating NULLS FIRST, "timestamp" NULLS FIRST) = 1
+),
+feed_valid AS MATERIALIZED (
+  SELECT * FROM feed_first
+  WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND op IN ('upsert', 'delete')
+    AND (op = 'delete' OR (rating IS NOT NULL AND NOT isnan(rating) AND rating >= 1 AND rating <= 5))
+)"""
+
+DEDUPE_FEED_DELIVERIES_SQL = "WITH " + _FEED_CTES + """
+SELECT feed_seq, arrived_at, op, user_id, parent_asin, rating, "timestamp" FROM feed_first"""
+
+_MERGED_CTES = _FEED_CTES + """,
+feed_last AS (
+  SELECT user_id, parent_asin AS item_id, op, rating, "timestamp" AS ts, feed_seq FROM feed_valid
+  QUALIFY row_number() OVER (PARTITION BY user_id, parent_asin ORDER BY feed_seq DESC) = 1
+),
+merged AS MATERIALIZED (
+  SELECT coalesce(l.user_id, d.user_id) AS user_id, coalesce(l.item_id, d.item_id) AS item_id,
+         CASE WHEN l.feed_seq IS NULL THEN d.rating ELSE l.rating END AS rating,
+         CASE WHEN l.feed_seq IS NULL THEN d.ts ELSE l.ts END AS ts,
+         l.feed_seq AS last_feed_seq
+  FROM deduped d FULL OUTER JOIN feed_last l ON d.user_id = l.user_id AND d.item_id = l.item_id
+  WHERE l.feed_seq IS NULL OR l.op = 'upsert'
+)"""
+
+MERGE_REVIEW_FEED_SQL = "WITH " + COMPLETE_REVIEWS_SQL + ",\n" + _MERGED_CTES + "\nSELECT * FROM merged"
+
+_CORE_AFTER_FEED_CTES = "WITH " + COMPLETE_REVIEWS_SQL + ",\n" + _MERGED_CTES + """,
+merged_rows AS MATERIALIZED (SELECT user_id, item_id, rating, ts FROM merged),
+""" + _core_rounds_sql("merged_rows").lstrip(",\n")
+
+CORE_AFTER_FEED_SQL = _CORE_AFTER_FEED_CTES + "\nSELECT * FROM core"
+
+RETRAIN_CANDIDATES_SQL = _CORE_AFTER_FEED_CTES + """
+SELECT 'user' AS entity, user_id AS id, count(*) AS n FROM core
+WHERE user_id NOT IN (SELECT user_id FROM user_vectors) GROUP BY user_id
+UNION ALL
+SELECT 'item', item_id, count(*) FROM core WHERE item_id NOT IN (SELECT item_id FROM item_vectors) GROUP BY item_id"""
+
+MODEL_COVERAGE_SQL = PREPARED_CTES_SQL + """,
+core_items AS (SELECT DISTINCT item_id FROM prepared),
+core_users AS (SELECT DISTINCT user_id FROM prepared)
+SELECT 'core_items_without_catalog' AS "check",
+       (SELECT count(*) FROM core_items WHERE item_id NOT IN (SELECT item_id FROM restricted)) AS n
+UNION ALL SELECT 'core_items_without_vector',
+       (SELECT count(*) FROM core_items WHERE item_id NOT IN (SELECT item_id FROM item_vectors))
+UNION ALL SELECT 'core_users_without_vector',
+       (SELECT count(*) FROM core_users WHERE user_id NOT IN (SELECT user_id FROM user_vectors))
+UNION ALL SELECT 'vector_items_outside_core',
+       (SELECT count(*) FROM item_vectors WHERE item_id NOT IN (SELECT item_id FROM core_items))
+UNION ALL SELECT 'vector_users_outside_core',
+       (SELECT count(*) FROM user_vectors WHERE user_id NOT IN (SELECT user_id FROM core_users))
+UNION ALL SELECT 'zero_item_vectors',
+       (SELECT count(*) FROM item_vectors WHERE list_bool_and(list_transform(features, lambda x: x = 0)))
+UNION ALL SELECT 'zero_user_vectors',
+       (SELECT count(*) FROM user_vectors WHERE list_bool_and(list_transform(features, lambda x: x = 0)))"""
+
+STREAM_REVIEW_INGEST_SQL = "WITH " + _FEED_CTES + """
+SELECT feed_seq, arrived_at, op, user_id, parent_asin, rating, title, text, "timestamp", helpful_vote,
+       verified_purchase
+FROM feed_valid"""
+
+STREAM_ITEM_POPULARITY_SQL = "WITH " + _FEED_CTES + """
+SELECT parent_asin, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS n
+FROM feed_valid
+WHERE op = 'upsert' AND epoch_us(arrived_at) <= "timestamp" * 1000 + CAST(14 AS BIGINT) * 86400 * 1000000
+GROUP BY ALL"""
+
+STREAM_LATE_ARRIVALS_SQL = "WITH " + _FEED_CTES + """
+SELECT CAST(arrived_at AS DATE) AS arrival_day, count(*) AS n_rows,
+       sum(CASE WHEN (epoch_us(arrived_at) - "timestamp" * 1000) / 1e6 > 86400 THEN 1 ELSE 0 END) AS n_late,
+       max((epoch_us(arrived_at) - "timestamp" * 1000) / 1e6) AS max_delay_seconds
+FROM feed_first GROUP BY ALL"""
+
+STREAM_NEW_USER_ACTIVITY_SQL = "WITH " + _FEED_CTES + """
+SELECT user_id, count(DISTINCT parent_asin) AS n_items, min(arrived_at) AS first_arrived_at
+FROM feed_valid
+WHERE op = 'upsert' AND user_id NOT IN (SELECT user_id FROM user_vectors)
+GROUP BY user_id"""

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.feed import with_reason
 from ..sources.tables import REVIEW_FEED_SCHEMA
@@ -69,7 +70,8 @@ def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _ingested_stream(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    schema = REVIEW_FEED_SCHEMA if table == "reviews" else REVIEW_FEED_SCHEMA.add("reason", "string")
+    schema = REVIEW_FEED_SCHEMA if table == "reviews" else T.StructType(
+        REVIEW_FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
     return spark.readStream.schema(schema).parquet(f"{out_dir}/{table}")
 
 
