@@ -118,7 +118,7 @@ def from_model_table(table: DataFrame) -> FactorModel:
     return FactorModel(users, items)
 
 
-def train_als(prepared: DataFrame, rank: int = 64, max_iter: int = 20, reg: float = 0.01, alpha: float = 1.0,
+def train_als(prepared: DataFrame, rank: int = 64, max_iter: int = 20, reg: float = 1.0, alpha: float = 1.0,
               seed: int = 42) -> FactorModel:
     """Implicit-feedback alternating least squares (Hu, Koren and Volinsky).
 
@@ -126,7 +126,9 @@ def train_als(prepared: DataFrame, rank: int = 64, max_iter: int = 20, reg: floa
     user and item with a positive gets factors; biases are 0. Uses the dense
     ``user_idx`` / ``item_idx`` of the prepared table as ALS ids. Spark's ALS
     partitions both factor sides into blocks and checkpoints them, so it scales
-    with the cluster.
+    with the cluster. The default regularisation of 1.0 keeps 64 factors from
+    overfitting sparse histories; with 0.01 held-out NDCG@10 fell below the
+    popularity baseline on review data dominated by one very popular item.
     """
     from pyspark.ml.recommendation import ALS
 
