@@ -87,19 +87,22 @@ def global_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
     )
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, how: str = "left_semi") -> DataFrame:
+def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, how: str = "left_semi",
+                  max_keys: int | None = None) -> DataFrame:
     """``df`` rows whose key is (``left_semi``) or is not (``left_anti``) in ``keys``.
 
     When the key set is small (checked by counting it) it is broadcast and the
     big side is never shuffled. Otherwise both sides are shuffled on the key
     plus a salt: each row of ``df`` gets one of ``JOIN_SALT_BUCKETS`` salts and
     every key row is repeated once per salt, so a key holding a third of all
-    rows is spread over many tasks instead of one.
+    rows is spread over many tasks instead of one. A caller that knows an upper
+    bound on the number of keys passes it as ``max_keys`` and saves the count.
     """
     on = [on] if isinstance(on, str) else list(on)
     columns = df.columns
     keys = keys.select(*on).distinct()
-    if keys.count() <= BROADCAST_KEY_ROWS:
+    bound = max_keys if max_keys is not None and max_keys <= BROADCAST_KEY_ROWS else keys.count()
+    if bound <= BROADCAST_KEY_ROWS:
         return df.join(F.broadcast(keys), on, how).select(*columns)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(JOIN_SALT_BUCKETS))
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),

@@ -72,13 +72,15 @@ def dedupe_catalog(catalog: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS)
     )
 
 
-def min_activity(interactions: DataFrame, min_user: int = 5, min_item: int = 5) -> DataFrame:
+def min_activity(interactions: DataFrame, min_user: int = 5, min_item: int = 5,
+                 rows: int | None = None) -> DataFrame:
     """One filtering pass: rows of users with at least ``min_user`` rows, then,
-    among those, rows of items with at least ``min_item`` rows."""
+    among those, rows of items with at least ``min_item`` rows. ``rows``, the
+    input row count when known, bounds both key sets."""
     users = interactions.groupBy("user_id").count().filter(F.col("count") >= min_user)
-    kept = keep_matching(interactions, users, "user_id")
+    kept = keep_matching(interactions, users, "user_id", max_keys=rows)
     items = kept.groupBy("item_id").count().filter(F.col("count") >= min_item)
-    return keep_matching(kept, items, "item_id")
+    return keep_matching(kept, items, "item_id", max_keys=rows)
 
 
 @dataclass
@@ -112,7 +114,7 @@ def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5, max_ro
     result = CoreResult(core=current, rows_before=before)
     n = before
     for _ in range(max_rounds):
-        nxt = cut_lineage(min_activity(current, min_user, min_item))
+        nxt = cut_lineage(min_activity(current, min_user, min_item, rows=n))
         m = nxt.count()
         result.rows_after_round.append(m)
         current = nxt

@@ -110,7 +110,8 @@ def blend_model(spark: SparkSession, data_dir: str) -> tuple[B.BlendParams, Data
 # ---------------------------------------------------------------- queries
 
 def fit_blend_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = fresh_dir(spark, "blend_model")
+    """Tune and store the blend model where the serving queries read it."""
+    path = job_dir(spark, "blend_model", data_dir)
     out = fit_blend(spark, data_dir, path)
     return spark.createDataFrame(
         [(out["alpha"], out["cf_min"], out["cf_max"], out["cb_min"], out["cb_max"], out["best_ndcg"])],

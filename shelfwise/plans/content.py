@@ -91,8 +91,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- model jobs and content queries
 
 def train_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the processed catalog, store vocabulary and item vectors, return the stored vectors."""
-    path = fresh_dir(spark, "content_model")
+    """Fit on the processed catalog, store vocabulary and item vectors where the
+    content queries read them, return the stored vectors."""
+    path = job_dir(spark, "content_model", data_dir)
     save_content_model(fit_on_processed_catalog(spark, data_dir), path)
     return model_rows(load_content_model(spark, path))
 

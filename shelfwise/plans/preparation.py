@@ -153,9 +153,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---------------------------------------------------------------- queries
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full preparation job into a fresh folder; return the processed interactions."""
-    from ..session import fresh_dir
-    out = fresh_dir(spark, "prepare")
+    """Run the full preparation job, replacing the stage tables that later jobs
+    read; return the processed interactions."""
+    out = job_dir(spark, "prepare", data_dir)
     return run_preparation(spark, read_table(spark, data_dir, "reviews"),
                            read_table(spark, data_dir, "item_meta"), out).interactions
 

@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_ROOTS: dict[str, str] = {}
+_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "shelfwise", shuffle_partitions: int = 8,
@@ -49,25 +49,29 @@ def build_session(master: str = "local[*]", app_name: str = "shelfwise", shuffle
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads the checkpoint folder of the session. When it is unset, a local-mode
-    session gets a fresh temporary folder (one per process) and the session's
-    checkpoint folder is set to it; any other master is refused, because a
+    The cluster's ``spark.checkpoint.dir`` setting names it; failing that, a
+    checkpoint folder already set on the context. Only a local-mode session
+    with neither gets a fresh temporary folder. The answer is fixed for the
+    life of the application, and the context's checkpoint folder is set under
+    it when unset; any other master without the setting is refused, because a
     machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    master = sc.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shelfwise jobs")
     key = sc.applicationId
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="shelfwise-")
-    root = _LOCAL_ROOTS[key]
-    sc.setCheckpointDir(os.path.join(root, "checkpoints"))
+    if key in _ROOTS:
+        return _ROOTS[key]
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        root = configured.rstrip("/")
+    elif sc.getCheckpointDir():
+        root = sc.getCheckpointDir().rstrip("/")
+    elif (sc.master or "").startswith("local"):
+        root = tempfile.mkdtemp(prefix="shelfwise-")
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shelfwise jobs")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/checkpoints")
+    _ROOTS[key] = root
     return root
 
 
