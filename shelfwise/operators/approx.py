@@ -4,9 +4,11 @@ quantiles, heavy items and nearest items in factor space."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ranking import score_key, top_k_per_key
 from .blocks import Scorer, blocked_top_k
 from .factors import as_candidates, as_queries, dot
 
@@ -53,6 +55,28 @@ def _hyperplanes(width: int, tables: int, bits: int, seed: int) -> np.ndarray:
     return rng.standard_normal((tables, bits, width))
 
 
+def _signature_function(id_col: str, planes: np.ndarray):
+    """Per Arrow batch: one projection of all vectors on all hyperplanes, then
+    one ``bits``-bit signature per table and vector."""
+    tables, bits, _ = planes.shape
+    flat = planes.reshape(tables * bits, -1).T
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    def sign(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            vecs = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["features"]])
+            above = (vecs @ flat > 0).reshape(len(pdf), tables, bits)
+            sigs = (above * weights).sum(axis=2)
+            n = len(pdf)
+            yield pd.DataFrame({
+                id_col: np.repeat(pdf[id_col].to_numpy(object), tables),
+                "t": np.tile(np.arange(tables, dtype=np.int32), n),
+                "s": sigs.reshape(-1).astype(np.int32)})
+    return sign
+
+
 def lsh_similar(query_ids: DataFrame, vectors: DataFrame, id_col: str, k: int = 10, tables: int = 12,
                 bits: int = 6, seed: int = 7) -> DataFrame:
     """Approximate cosine neighbours by random-hyperplane hashing.
@@ -67,26 +91,18 @@ def lsh_similar(query_ids: DataFrame, vectors: DataFrame, id_col: str, k: int =
     """
     width = int(vectors.select(F.size("features")).first()[0])
     planes = _hyperplanes(width, tables, bits, seed)
-    sigs = []
-    for t in range(tables):
-        bit_cols = []
-        for b in range(bits):
-            plane = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            bit_cols.append(F.when(dot(F.col("features"), plane) > 0, F.lit(1 << b)).otherwise(F.lit(0)))
-        sig = bit_cols[0]
-        for c in bit_cols[1:]:
-            sig = sig + c
-        sigs.append(F.struct(F.lit(t).alias("t"), sig.alias("s")))
-    hashed = vectors.select(id_col, "features", F.explode(F.array(*sigs)).alias("h")).select(
-        id_col, "features", F.col("h.t").alias("t"), F.col("h.s").alias("s"))
+    hashed = vectors.select(id_col, "features").mapInPandas(
+        _signature_function(id_col, planes), f"{id_col} string, t int, s int")
     queries = hashed.join(query_ids.select(F.col("query_id").alias(id_col)).distinct(), id_col).select(
-        F.col(id_col).alias("query_id"), F.col("features").alias("qf"), "t", "s")
-    cands = queries.join(hashed, ["t", "s"]).filter(F.col(id_col) != F.col("query_id")).select(
-        "query_id", id_col, "qf", "features").dropDuplicates(["query_id", id_col])
+        F.col(id_col).alias("query_id"), "t", "s")
+    pairs = queries.join(hashed, ["t", "s"]).filter(F.col(id_col) != F.col("query_id")).select(
+        "query_id", id_col).distinct()
+    vec = vectors.select(id_col, "features")
+    cands = pairs.join(vec, id_col).join(
+        vec.select(F.col(id_col).alias("query_id"), F.col("features").alias("qf")), "query_id")
     qn = F.sqrt(dot("qf", "qf"))
     cn = F.sqrt(dot("features", "features"))
     scored = cands.select("query_id", id_col, (dot("qf", "features") / (qn * cn + F.lit(1e-9))).alias("score"))
-    from ..functions.ranking import score_key, top_k_per_key
     top = top_k_per_key(scored, ["query_id"], [score_key("score").desc(), F.col(id_col).asc()], k)
     enough = top.groupBy("query_id").agg(F.count(F.lit(1)).alias("m")).filter(F.col("m") >= k).select("query_id")
     short = queries.select("query_id").distinct().join(enough, "query_id", "left_anti")

@@ -47,10 +47,8 @@ def best_alpha_of(grid: DataFrame) -> tuple[float, float]:
     rows = sorted(grid.select("alpha", "ndcg").collect(), key=lambda r: r["alpha"])
     if not rows:
         return B.ALPHA_GRID[0], 0.0
-    best = rows[0]
-    for r in rows[1:]:
-        if r["ndcg"] > best["ndcg"] + 1e-12:
-            best = r
+    top = max(r["ndcg"] for r in rows)
+    best = next(r for r in rows if r["ndcg"] >= top - 1e-12)
     return float(best["alpha"]), float(best["ndcg"])
 
 
@@ -214,3 +212,95 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+
+def _evaluation_sql() -> tuple[str, str, str]:
+    from .content import PROCESSED_DOCS_SQL
+    from .factors import HOLDOUT_CTES_SQL, metrics_sql
+    return PROCESSED_DOCS_SQL, HOLDOUT_CTES_SQL, metrics_sql
+
+
+_DOCS, _HOLDOUT, _metrics_sql = _evaluation_sql()
+
+EVALUATE_POPULARITY_BASELINE_SQL = _DOCS + _HOLDOUT + """,
+pop_rank AS (SELECT item_id, row_number() OVER (ORDER BY count(*) DESC, item_id) AS g FROM prepared GROUP BY item_id),
+pop_preds AS (
+  SELECT user_id, item_id, rank FROM (
+    SELECT u.user_id, p.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY p.g) AS rank
+    FROM h_users u, pop_rank p
+    WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = u.user_id AND x.item_id = p.item_id))
+  WHERE rank <= 10
+)""" + _metrics_sql("pop_preds") + "\nSELECT precision, recall, map, ndcg FROM metrics"
+
+_HISTORY_PROFILE_CTES = """,
+h_covered AS (SELECT DISTINCT h.user_id, h.item_id FROM h_history h JOIN docs d USING (item_id)),
+h_covered_n AS (SELECT user_id, count(*) AS m FROM h_covered GROUP BY user_id),
+h_profiles AS MATERIALIZED (
+  SELECT c.user_id, w.term, sum(w.weight) / any_value(n.m) AS weight
+  FROM h_covered c JOIN weights w USING (item_id) JOIN h_covered_n n USING (user_id)
+  GROUP BY c.user_id, w.term
+),
+h_norm AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM h_profiles GROUP BY user_id),
+h_dots AS (
+  SELECT p.user_id, w.item_id, sum(p.weight * w.weight) AS s FROM h_profiles p JOIN weights w USING (term) GROUP BY ALL
+)"""
+
+EVALUATE_CONTENT_MODEL_SQL = _DOCS + _HOLDOUT + _HISTORY_PROFILE_CTES + """,
+cb_scored AS (
+  SELECT u.user_id, d.item_id,
+         CASE WHEN coalesce(n.norm, 0) > 0 THEN coalesce(s.s, 0) / n.norm ELSE 0 END AS score
+  FROM h_covered_n u JOIN docs d ON true
+  LEFT JOIN h_dots s ON s.user_id = u.user_id AND s.item_id = d.item_id
+  LEFT JOIN h_norm n ON n.user_id = u.user_id
+  WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = u.user_id AND x.item_id = d.item_id)
+),
+cb_preds AS (
+  SELECT * FROM (
+    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+    FROM cb_scored) WHERE rank <= 10
+)""" + _metrics_sql("cb_preds") + "\nSELECT precision, recall, map, ndcg FROM metrics"
+
+ALPHA_GRID_CTES_SQL = _DOCS + _HOLDOUT + _HISTORY_PROFILE_CTES + """,
+uv AS (SELECT user_id, CAST(features AS DOUBLE[]) AS f, bias FROM user_vectors),
+iv AS (SELECT item_id, CAST(features AS DOUBLE[]) AS f, bias FROM item_vectors),
+su AS (SELECT f FROM uv ORDER BY user_id LIMIT 500),
+si AS (SELECT f FROM iv ORDER BY item_id LIMIT 500),
+bounds AS (SELECT coalesce(min(list_dot_product(su.f, si.f)), 0) AS lo,
+                  coalesce(max(list_dot_product(su.f, si.f)), 0) AS hi FROM su, si),
+pair AS MATERIALIZED (
+  SELECT h.user_id, i.item_id,
+         CASE WHEN u.user_id IS NULL OR b.hi <= b.lo THEN 0.0
+              ELSE greatest(0.0, least(1.0, (list_dot_product(u.f, i.f) + u.bias + i.bias - b.lo) / (b.hi - b.lo)))
+         END AS cf,
+         greatest(0.0, least(1.0, CASE WHEN coalesce(n.norm, 0) > 0 THEN coalesce(s.s, 0) / n.norm ELSE 0 END)) AS cb
+  FROM h_users h CROSS JOIN iv i CROSS JOIN bounds b
+  LEFT JOIN uv u ON u.user_id = h.user_id
+  LEFT JOIN h_dots s ON s.user_id = h.user_id AND s.item_id = i.item_id
+  LEFT JOIN h_norm n ON n.user_id = h.user_id
+  WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = h.user_id AND x.item_id = i.item_id)
+),
+alphas AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS alpha),
+blend_preds AS (
+  SELECT * FROM (
+    SELECT a.alpha, p.user_id, p.item_id,
+           row_number() OVER (PARTITION BY a.alpha, p.user_id
+                              ORDER BY round(a.alpha * p.cf + (1 - a.alpha) * p.cb, 9) DESC, p.item_id) AS rank
+    FROM alphas a, pair p) WHERE rank <= 10
+)""" + _metrics_sql("blend_preds", "alpha")
+
+ALPHA_GRID_SQL = ALPHA_GRID_CTES_SQL + "\nSELECT alpha, precision, recall, map, ndcg FROM metrics"
+
+BEST_ALPHA_SQL = ALPHA_GRID_CTES_SQL + """
+SELECT alpha, ndcg FROM metrics WHERE ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY alpha LIMIT 1"""
+
+FIT_BLEND_MODEL_SQL = ALPHA_GRID_CTES_SQL + """
+SELECT m.alpha, b.lo AS cf_min, b.hi AS cf_max, 0.0 AS cb_min, 1.0 AS cb_max, m.ndcg AS best_ndcg
+FROM metrics m, bounds b WHERE m.ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY m.alpha LIMIT 1"""
+
+POPULAR_RECOMMEND_SQL = _DOCS + """,
+counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id FROM counts)
+SELECT r.rank, r.item_id, coalesce(d.title, '') AS title, 1.0 AS score, 'Fallback (Popular)' AS source
+FROM ranked r LEFT JOIN docs d USING (item_id) WHERE r.rank <= 10"""
