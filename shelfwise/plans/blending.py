@@ -304,3 +304,72 @@ counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id),
 ranked AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id FROM counts)
 SELECT r.rank, r.item_id, coalesce(d.title, '') AS title, 1.0 AS score, 'Fallback (Popular)' AS source
 FROM ranked r LEFT JOIN docs d USING (item_id) WHERE r.rank <= 10"""
+
+def _serving_blend_ctes(warm_users: str) -> str:
+    """Blended top 10 (``hybrid_rows``) for the users selected by ``warm_users``."""
+    return ALPHA_GRID_CTES_SQL + _SERVING_BLEND_TAIL.replace("{warm}", warm_users)
+
+
+_SERVING_BLEND_TAIL = """,
+chosen AS (SELECT alpha FROM metrics WHERE ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY alpha LIMIT 1),
+rq AS (SELECT DISTINCT query_id AS user_id FROM requests WHERE endpoint = 'user' AND query_id IS NOT NULL),
+warm AS ({warm}),
+f_covered AS (
+  SELECT DISTINCT p.user_id, p.item_id FROM prepared p JOIN docs d USING (item_id)
+  WHERE p.user_id IN (SELECT user_id FROM warm)
+),
+f_n AS (SELECT user_id, count(*) AS m FROM f_covered GROUP BY user_id),
+f_profiles AS MATERIALIZED (
+  SELECT c.user_id, w.term, sum(w.weight) / any_value(n.m) AS weight
+  FROM f_covered c JOIN weights w USING (item_id) JOIN f_n n USING (user_id) GROUP BY c.user_id, w.term
+),
+f_norm AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM f_profiles GROUP BY user_id),
+f_dots AS (
+  SELECT p.user_id, w.item_id, sum(p.weight * w.weight) AS s FROM f_profiles p JOIN weights w USING (term) GROUP BY ALL
+),
+served AS MATERIALIZED (
+  SELECT w.user_id, i.item_id,
+         c.alpha * CASE WHEN b.hi <= b.lo THEN 0.0
+              ELSE greatest(0.0, least(1.0, (list_dot_product(w.f, i.f) + w.bias + i.bias - b.lo) / (b.hi - b.lo)))
+         END AS cf_contribution,
+         (1 - c.alpha) * greatest(0.0, least(1.0,
+              CASE WHEN coalesce(n.norm, 0) > 0 THEN coalesce(s.s, 0) / n.norm ELSE 0 END)) AS cb_contribution
+  FROM warm w CROSS JOIN iv i CROSS JOIN bounds b CROSS JOIN chosen c
+  LEFT JOIN f_dots s ON s.user_id = w.user_id AND s.item_id = i.item_id
+  LEFT JOIN f_norm n ON n.user_id = w.user_id
+),
+served_top AS (
+  SELECT * FROM (
+    SELECT s.user_id, CAST(row_number() OVER (PARTITION BY s.user_id
+                ORDER BY round(s.cf_contribution + s.cb_contribution, 9) DESC, s.item_id) AS INTEGER) AS rank,
+           s.item_id, s.cf_contribution + s.cb_contribution AS score, s.cf_contribution, s.cb_contribution
+    FROM served s ANTI JOIN prepared p USING (user_id, item_id)) WHERE rank <= 10
+),
+hybrid_rows AS (
+  SELECT t.user_id, t.rank, t.item_id, coalesce(d.title, '') AS title, t.score, t.cf_contribution,
+         t.cb_contribution, 'Hybrid' AS source
+  FROM served_top t LEFT JOIN docs d USING (item_id)
+)"""
+
+_SERVING_BLEND_CTES = _serving_blend_ctes("SELECT * FROM uv WHERE user_id IN (SELECT user_id FROM rq)")
+
+BLEND_SCORES_SQL = _SERVING_BLEND_CTES + """
+SELECT user_id, item_id, cf_contribution, cb_contribution, cf_contribution + cb_contribution AS score FROM served"""
+
+BLENDED_RECOMMEND_SQL = _SERVING_BLEND_CTES + "\nSELECT * FROM hybrid_rows"
+
+COLD_START_ROUTING_SQL = _SERVING_BLEND_CTES + """,
+pop_counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id),
+pop AS (
+  SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id
+                 FROM pop_counts) WHERE rank <= 10
+)
+SELECT * FROM hybrid_rows
+UNION ALL
+SELECT r.user_id, p.rank, p.item_id, coalesce(d.title, '') AS title, 1.0 AS score, CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE), 'Fallback (Popular)'
+FROM rq r CROSS JOIN pop p LEFT JOIN docs d USING (item_id)
+WHERE r.user_id NOT IN (SELECT user_id FROM uv)"""
+
+RECOMMEND_ALL_USERS_SQL = _serving_blend_ctes("SELECT * FROM uv") + """
+SELECT user_id, rank, item_id, title, score, cf_contribution, cb_contribution FROM hybrid_rows"""
