@@ -373,3 +373,11 @@ WHERE r.user_id NOT IN (SELECT user_id FROM uv)"""
 
 RECOMMEND_ALL_USERS_SQL = _serving_blend_ctes("SELECT * FROM uv") + """
 SELECT user_id, rank, item_id, title, score, cf_contribution, cb_contribution FROM hybrid_rows"""
+
+BLEND_MODEL_IO_SQL = ALPHA_GRID_CTES_SQL + """,
+chosen AS (SELECT alpha FROM metrics WHERE ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY alpha LIMIT 1),
+pop_counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id),
+pop AS (SELECT item_id, row_number() OVER (ORDER BY n DESC, item_id) AS rank FROM pop_counts)
+SELECT c.alpha, b.lo AS cf_min, b.hi AS cf_max, 0.0 AS cb_min, 1.0 AS cb_max,
+       (SELECT list(item_id ORDER BY rank) FROM pop WHERE rank <= 20) AS popular_items
+FROM chosen c, bounds b"""

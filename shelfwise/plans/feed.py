@@ -248,3 +248,7 @@ SELECT user_id, count(DISTINCT parent_asin) AS n_items, min(arrived_at) AS first
 FROM feed_valid
 WHERE op = 'upsert' AND user_id NOT IN (SELECT user_id FROM user_vectors)
 GROUP BY user_id"""
+
+LAND_RAW_SNAPSHOT_SQL = """
+SELECT rating, title, text, images, asin, parent_asin, user_id, "timestamp", helpful_vote, verified_purchase
+FROM reviews"""

@@ -108,3 +108,50 @@ ITEM_POPULARITY_SQL = PREPARED_CTES_SQL + """,
 item_counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER) AS rank, item_id, n
 FROM item_counts ORDER BY n DESC, item_id LIMIT 20"""
+
+
+def _histogram_rows_sql(key: str, section: str) -> str:
+    return f"""
+SELECT '{section}' AS section, CAST(bin AS VARCHAR) AS label, CAST(n AS DOUBLE) AS value FROM (
+  SELECT CASE WHEN hi = lo THEN 1 ELSE least(50, (50 * (c - lo)) // (hi - lo) + 1) END AS bin, count(*) AS n
+  FROM (SELECT {key}, count(*) AS c FROM prepared GROUP BY {key}),
+       (SELECT min(c) AS lo, max(c) AS hi FROM (SELECT {key}, count(*) AS c FROM prepared GROUP BY {key}))
+  GROUP BY ALL
+  UNION ALL
+  SELECT unnest(range(1, CASE WHEN hi = lo THEN 2 ELSE 51 END)) AS bin, 0 AS n
+  FROM (SELECT min(c) AS lo, max(c) AS hi FROM (SELECT {key}, count(*) AS c FROM prepared GROUP BY {key}))
+  WHERE lo IS NOT NULL
+)"""
+
+
+EDA_PROFILE_SQL = PREPARED_CTES_SQL + """,
+stats AS (
+  SELECT count(*) AS total_interactions, count(DISTINCT user_id) AS unique_users,
+         count(DISTINCT item_id) AS unique_products,
+         CASE WHEN count(DISTINCT user_id) > 0 THEN count(*) / count(DISTINCT user_id) ELSE 0 END
+           AS average_interactions_per_user,
+         CASE WHEN count(DISTINCT item_id) > 0 THEN count(*) / count(DISTINCT item_id) ELSE 0 END
+           AS average_interactions_per_item,
+         avg(rating) AS average_rating,
+         CASE WHEN count(*) > 0 THEN 1 - count(*) / (count(DISTINCT user_id) * count(DISTINCT item_id)) ELSE 0 END
+           AS dataset_sparsity,
+         CASE WHEN count(*) > 0 THEN count(*) / (count(DISTINCT user_id) * count(DISTINCT item_id)) ELSE 1 END
+           AS dataset_density
+  FROM prepared
+),
+user_bins AS (""" + _histogram_rows_sql("user_id", "user_activity") + """),
+item_bins AS (""" + _histogram_rows_sql("item_id", "item_activity") + """)
+SELECT 'stats' AS section, name AS label, CAST(value AS DOUBLE) AS value FROM (
+  UNPIVOT (SELECT CAST(total_interactions AS DOUBLE) AS total_interactions, CAST(unique_users AS DOUBLE) AS unique_users,
+                  CAST(unique_products AS DOUBLE) AS unique_products,
+                  CAST(average_interactions_per_user AS DOUBLE) AS average_interactions_per_user,
+                  CAST(average_interactions_per_item AS DOUBLE) AS average_interactions_per_item,
+                  CAST(average_rating AS DOUBLE) AS average_rating, CAST(dataset_sparsity AS DOUBLE) AS dataset_sparsity,
+                  CAST(dataset_density AS DOUBLE) AS dataset_density FROM stats)
+  ON COLUMNS(*) INTO NAME name VALUE value)
+UNION ALL
+SELECT 'rating', printf('%.1f', rating), CAST(count(*) AS DOUBLE) FROM prepared GROUP BY rating
+UNION ALL
+SELECT section, label, sum(value) FROM user_bins GROUP BY section, label
+UNION ALL
+SELECT section, label, sum(value) FROM item_bins GROUP BY section, label"""
