@@ -305,9 +305,9 @@ ranked AS (SELECT CAST(row_number() OVER (ORDER BY n DESC, item_id) AS INTEGER)
 SELECT r.rank, r.item_id, coalesce(d.title, '') AS title, 1.0 AS score, 'Fallback (Popular)' AS source
 FROM ranked r LEFT JOIN docs d USING (item_id) WHERE r.rank <= 10"""
 
-def _serving_blend_ctes(warm_users: str) -> str:
-    """Blended top 10 (``hybrid_rows``) for the users selected by ``warm_users``."""
-    return ALPHA_GRID_CTES_SQL + _SERVING_BLEND_TAIL.replace("{warm}", warm_users)
+def _serving_blend_ctes(warm_users: str, k: int = 10) -> str:
+    """Blended top k (``hybrid_rows``) for the users selected by ``warm_users``."""
+    return ALPHA_GRID_CTES_SQL + _SERVING_BLEND_TAIL.replace("{warm}", warm_users).replace("{k}", str(k))
 
 
 _SERVING_BLEND_TAIL = """,
@@ -343,7 +343,7 @@ served_top AS (
     SELECT s.user_id, CAST(row_number() OVER (PARTITION BY s.user_id
                 ORDER BY round(s.cf_contribution + s.cb_contribution, 9) DESC, s.item_id) AS INTEGER) AS rank,
            s.item_id, s.cf_contribution + s.cb_contribution AS score, s.cf_contribution, s.cb_contribution
-    FROM served s ANTI JOIN prepared p USING (user_id, item_id)) WHERE rank <= 10
+    FROM served s ANTI JOIN prepared p USING (user_id, item_id)) WHERE rank <= {k}
 ),
 hybrid_rows AS (
   SELECT t.user_id, t.rank, t.item_id, coalesce(d.title, '') AS title, t.score, t.cf_contribution,

@@ -191,7 +191,11 @@ docs AS (SELECT item_id, f_title AS title, combined_text FROM restricted)""" + _
 TRAIN_CONTENT_MODEL_SQL = PROCESSED_DOCS_SQL + "\nSELECT item_id, term, df, idf, weight FROM weights WHERE weight > 0"
 CONTENT_MODEL_IO_SQL = TRAIN_CONTENT_MODEL_SQL
 
-_ITEM_SIMILARITY_CTES = """,
+def _item_similarity_ctes(k: int = 10) -> str:
+    return _ITEM_SIMILARITY_TEMPLATE.replace("{k}", str(k))
+
+
+_ITEM_SIMILARITY_TEMPLATE = """,
 cb_queries AS (
   SELECT DISTINCT query_id FROM requests
   WHERE endpoint = 'item_cb' AND query_id IS NOT NULL AND query_id IN (SELECT item_id FROM docs)
@@ -209,9 +213,11 @@ cb_scored AS (
 cb_top AS (
   SELECT * FROM (
     SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, item_id) AS INTEGER) AS rank
-    FROM cb_scored) WHERE rank <= 10
+    FROM cb_scored) WHERE rank <= {k}
 )"""
 
+_ITEM_SIMILARITY_CTES = _item_similarity_ctes(10)
+
 CONTENT_SIMILAR_ITEMS_SQL = PROCESSED_DOCS_SQL + _ITEM_SIMILARITY_CTES + """
 SELECT query_id, rank, item_id, title, round(score, 4) AS score FROM cb_top"""
 

@@ -282,22 +282,22 @@ SELECT r.user_id, r.rank, r.item_id, coalesce(t.title, '') AS title, r.score
 FROM ranked r LEFT JOIN titles t USING (item_id) WHERE r.rank <= 10"""
 
 
-def _similar_sql(table: str, id_col: str, endpoint: str) -> str:
+def _similar_sql(table: str, id_col: str, endpoint: str, prefix: str = "") -> str:
     return f""",
-q AS (
+{prefix}q AS (
   SELECT * FROM {table} WHERE {id_col} IN (
     SELECT query_id FROM requests WHERE endpoint = '{endpoint}' AND query_id IS NOT NULL)
 ),
-pairs AS (
+{prefix}pairs AS (
   SELECT q.{id_col} AS query_id, c.{id_col} AS other_id,
          list_dot_product(q.f, c.f) / (sqrt(list_dot_product(q.f, q.f)) * sqrt(list_dot_product(c.f, c.f)) + 1e-9)
            AS score
-  FROM q JOIN {table} c ON c.{id_col} <> q.{id_col}
+  FROM {prefix}q q JOIN {table} c ON c.{id_col} <> q.{id_col}
 ),
-ranked AS (
+{prefix}ranked AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, other_id) AS INTEGER)
          AS rank
-  FROM pairs
+  FROM {prefix}pairs
 )"""
 
 
