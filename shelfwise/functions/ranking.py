@@ -108,3 +108,31 @@ def keep_matching(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, how:
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
                                                              F.lit(JOIN_SALT_BUCKETS - 1).cast("long"))))
     return df.withColumn("_salt", salt).join(salted_keys, on + ["_salt"], how).select(*columns)
+
+
+def index_within_groups(df: DataFrame, group: str, order: Sequence[str], index_col: str = "position",
+                        num_partitions: int | None = None) -> DataFrame:
+    """Number the rows of each ``group`` 1..n in ``order``, splitting big groups.
+
+    A window per group would sort a group holding a third of all rows in one
+    task. Here rows are range-partitioned on ``(group, order...)``, so a big
+    group spans several partitions; each row's position inside its partition
+    comes from the sorted partition, and each (partition, group) piece gets the
+    count of the group's rows in earlier partitions as its offset (a running sum
+    over one row per piece). ``order`` must make rows unique within a group.
+    """
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *order]
+    ordered = cut_lineage(
+        df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id()))
+    pieces = ordered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    offsets = pieces.select(
+        "_pid", group, "_first",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return ordered.join(offsets, ["_pid", group]).withColumn(
+        index_col, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int")).drop(
+        "_pid", "_mid", "_first", "_off")

@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_index, seeded_hash
+from ..functions.ranking import global_index, index_within_groups, seeded_hash
 
 
 def sample_users(prepared: DataFrame, n: int = 200) -> DataFrame:
@@ -27,12 +27,9 @@ def holdout_split(users: DataFrame, prepared: DataFrame, min_rows: int = 3, hist
     """``(user_id, item_id, part, position)``: each sampled user's rows ordered by
     (ts, item_id); the first floor(0.8 n) are 'history', the rest 'truth'.
     Users with fewer than ``min_rows`` rows are skipped."""
-    rows = prepared.join(users.select("user_id"), "user_id")
-    w = Window.partitionBy("user_id").orderBy("ts", "item_id")
-    ranked = rows.select(
-        "user_id", "item_id",
-        F.row_number().over(w).alias("position"),
-        F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("n"))
+    rows = prepared.join(users.select("user_id"), "user_id").select("user_id", "item_id", "ts")
+    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = index_within_groups(rows, "user_id", ["ts", "item_id"]).join(counts, "user_id")
     cut = F.floor(F.col("n") * F.lit(history_share))
     return ranked.filter(F.col("n") >= min_rows).select(
         "user_id", "item_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_index, keep_matching
@@ -46,30 +46,31 @@ def dedupe_interactions(interactions: DataFrame) -> DataFrame:
     )
 
 
+def _descending_key(col: str) -> list[Column]:
+    """Ascending sort keys equal to ``col`` descending, NaN first, nulls last."""
+    c = F.col(col)
+    return [c.isNull().cast("int"), F.when(c.isNull(), 1).when(F.isnan(c), 0).otherwise(1), -c]
+
+
 def dedupe_catalog(catalog: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """One row per item: the crawl with the most ratings.
 
     Ties go to the smallest title, then the largest average rating, then the
     largest price (null lowest), then the smallest combined text. Values are
-    copied unchanged from the chosen row.
+    copied unchanged from the chosen row. The choice is a grouped minimum over
+    a struct of sort keys and values, so repeated crawls collapse in the
+    map-side partial aggregation however many copies one item has.
     """
     clean = drop_missing_catalog(catalog)
     text = combine_fields([flatten_field(clean, f) for f in text_fields])
-    order = Window.partitionBy("item_id").orderBy(
-        F.col("rating_number").desc_nulls_last(),
-        F.col("title").asc(),
-        F.col("average_rating").desc_nulls_last(),
-        F.col("price").desc_nulls_last(),
-        F.col("_text").asc(),
-    )
-    keep = [c for c in ("item_id", "title", "rating_number", "average_rating", "price", "categories",
-                        "description", "brand") if c in clean.columns]
-    return (
-        clean.withColumn("_text", text)
-        .withColumn("_pick", F.row_number().over(order))
-        .filter("_pick = 1")
-        .select(*keep)
-    )
+    keep = [c for c in ("title", "rating_number", "average_rating", "price", "categories", "description", "brand")
+            if c in clean.columns]
+    rn = F.col("rating_number")
+    sort_keys = [rn.isNull().cast("int"), -rn, F.col("title"),
+                 *_descending_key("average_rating"), *_descending_key("price"), text]
+    fields = [k.alias(f"_k{i}") for i, k in enumerate(sort_keys)] + [F.col(c).alias(c) for c in keep]
+    picked = clean.groupBy("item_id").agg(F.min(F.struct(*fields)).alias("_p"))
+    return picked.select("item_id", *[F.col(f"_p.{c}").alias(c) for c in keep])
 
 
 def min_activity(interactions: DataFrame, min_user: int = 5, min_item: int = 5,

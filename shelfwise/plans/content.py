@@ -7,9 +7,10 @@ take ``(spark, data_dir)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ranking import index_within_groups
 from ..operators import content as C
 from ..session import fresh_dir, job_dir
 from ..sources.tables import read_table
@@ -124,9 +125,10 @@ def explain_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows of each requested user, numbered by (ts, item_id) from 1."""
     users = requested_ids(spark, data_dir, "user").withColumnRenamed("query_id", "user_id")
-    rows = prepared_tables(spark, data_dir).interactions.join(users, "user_id")
-    w = Window.partitionBy("user_id").orderBy("ts", "item_id")
-    return rows.select("user_id", F.row_number().over(w).cast("int").alias("position"), "item_id", "rating", "ts")
+    rows = prepared_tables(spark, data_dir).interactions.join(users, "user_id").select(
+        "user_id", "item_id", "rating", "ts")
+    return index_within_groups(rows, "user_id", ["ts", "item_id"]).select(
+        "user_id", "position", "item_id", "rating", "ts")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,18 @@ def test_random_split_is_exact_and_stable(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     c = E.random_split(prepared, seed=4)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+def test_group_numbering_splits_a_hot_group(spark):
+    from shelfwise.functions.ranking import index_within_groups
+
+    rows = [("hot", f"i{j:04d}", j % 97) for j in range(1200)] + [(f"u{u}", f"i{j}", j) for u in range(20)
+                                                                 for j in range(u % 4 + 1)]
+    df = spark.createDataFrame(rows, "user_id string, item_id string, ts long")
+    got = {(r.user_id, r.item_id): r.position
+           for r in index_within_groups(df, "user_id", ["ts", "item_id"], num_partitions=9).collect()}
+    want = {}
+    for user in {u for u, _, _ in rows}:
+        mine = sorted((ts, item) for u, item, ts in rows if u == user)
+        want.update({(user, item): i + 1 for i, (_, item) in enumerate(mine)})
+    assert got == want
