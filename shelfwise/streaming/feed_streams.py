@@ -18,7 +18,7 @@ the current value of a key is its row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,17 @@ DEDUPE_WATERMARK = "2 days"
 LATENESS_DAYS = 14
 
 
+def utc_day_of_millis(millis: Column) -> Column:
+    """The UTC calendar day of a time in milliseconds since 1970, whatever the
+    session time zone."""
+    return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+
+
+def utc_day_of_timestamp(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(REVIEW_FEED_SCHEMA)
     if max_files_per_trigger:
@@ -104,7 +115,7 @@ def item_popularity(spark: SparkSession, out_dir: str) -> DataFrame:
         rows.withColumn("event_time", event)
         .filter(F.col("arrived_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
         .withWatermark("event_time", f"{LATENESS_DAYS} days")
-        .groupBy("parent_asin", F.to_date("event_time").alias("day"))
+        .groupBy("parent_asin", utc_day_of_millis(F.col("timestamp")).alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     _log_updates(counted, f"{out_dir}/item_popularity", f"{out_dir}/_checkpoints/item_popularity")
@@ -121,7 +132,7 @@ def late_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
     per_day = (
         rows.withColumn("delay", delay)
         .withWatermark("arrived_at", "1 day")
-        .groupBy(F.to_date("arrived_at").alias("arrival_day"))
+        .groupBy(utc_day_of_timestamp(F.col("arrived_at")).alias("arrival_day"))
         .agg(F.count(F.lit(1)).alias("n_rows"),
              F.sum(F.when(F.col("delay") > 86_400, 1).otherwise(0)).cast("long").alias("n_late"),
              F.max("delay").alias("max_delay_seconds"))
