@@ -158,15 +158,19 @@ def load_blend_model(spark: SparkSession, path: str) -> DataFrame:
                       F.lit(p["cb_max"]).cast("double").alias("cb_max"), "popular_items")
 
 
-def evaluate_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = holdout(spark, data_dir)
+def content_metrics_of(split: DataFrame, content: C.ContentModel) -> DataFrame:
+    """Metrics at 10 of the text model alone: profiles from 'history' items."""
     users = split.select("user_id").distinct()
     history = split.filter(F.col("part") == "history").select("user_id", "item_id")
-    preds = C.recommend_for_users(users, history, content_model(spark, data_dir), K)
+    preds = C.recommend_for_users(users, history, content, K)
     return E.ranking_metrics(users, split.filter(F.col("part") == "truth"), preds, K).select(
         "precision", "recall", "map", "ndcg")
 
 
+def evaluate_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return content_metrics_of(holdout(spark, data_dir), content_model(spark, data_dir))
+
+
 def popularity_predictions(users: DataFrame, history: DataFrame, prepared: DataFrame, k: int = K) -> DataFrame:
     """The popularity order (count desc, id) without each user's history, first k.
 
@@ -184,29 +188,42 @@ def popularity_predictions(users: DataFrame, history: DataFrame, prepared: DataF
         "user_id", "rank", "item_id")
 
 
-def evaluate_popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = holdout(spark, data_dir)
+def popularity_metrics_of(split: DataFrame, prepared: DataFrame) -> DataFrame:
     users = split.select("user_id").distinct()
     history = split.filter(F.col("part") == "history").select("user_id", "item_id")
-    preds = popularity_predictions(users, history, prepared_tables(spark, data_dir).interactions)
+    preds = popularity_predictions(users, history, prepared)
     return E.ranking_metrics(users, split.filter(F.col("part") == "truth"), preds, K).select(
         "precision", "recall", "map", "ndcg")
 
 
+def evaluate_popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity_metrics_of(holdout(spark, data_dir), prepared_tables(spark, data_dir).interactions)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    from .factors import factor_metrics
-    grid = alpha_grid(spark, data_dir)
+    """Text, factor, blended and popularity rankings on the same held-out users.
+
+    The holdout split is materialised once and shared by all four evaluations.
+    """
+    from ..session import cut_lineage
+    from .factors import holdout_predictions
+    split = cut_lineage(holdout(spark, data_dir))
+    factors = stored_model(spark, data_dir)
+    content = content_model(spark, data_dir)
+    lo, hi = M.score_bounds(factors)
+    grid = alpha_grid_of(split, factors, content, B.BlendParams(B.ALPHA_GRID[0], lo, hi))
     alpha, _ = best_alpha_of(grid)
+    users = split.select("user_id")
+    truth = split.filter(F.col("part") == "truth")
+    collaborative = E.ranking_metrics(users, truth, holdout_predictions(split, factors), K)
+    none = F.lit(None).cast("double").alias("alpha")
     rows = [
-        evaluate_content_model(spark, data_dir).select(F.lit("content").alias("model"),
-                                                       F.lit(None).cast("double").alias("alpha"), "*"),
-        factor_metrics(spark, data_dir).select(F.lit("collaborative").alias("model"),
-                                               F.lit(None).cast("double").alias("alpha"),
-                                               "precision", "recall", "map", "ndcg"),
+        content_metrics_of(split, content).select(F.lit("content").alias("model"), none, "*"),
+        collaborative.select(F.lit("collaborative").alias("model"), none, "precision", "recall", "map", "ndcg"),
         grid.filter(F.col("alpha") == F.lit(alpha)).select(F.lit("hybrid").alias("model"), "alpha", "precision",
                                                            "recall", "map", "ndcg"),
-        evaluate_popularity_baseline(spark, data_dir).select(F.lit("popularity").alias("model"),
-                                                             F.lit(None).cast("double").alias("alpha"), "*"),
+        popularity_metrics_of(split, prepared_tables(spark, data_dir).interactions).select(
+            F.lit("popularity").alias("model"), none, "*"),
     ]
     out = rows[0]
     for r in rows[1:]:
