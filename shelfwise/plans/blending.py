@@ -398,3 +398,42 @@ pop AS (SELECT item_id, row_number() OVER (ORDER BY n DESC, item_id) AS rank FRO
 SELECT c.alpha, b.lo AS cf_min, b.hi AS cf_max, 0.0 AS cb_min, 1.0 AS cb_max,
        (SELECT list(item_id ORDER BY rank) FROM pop WHERE rank <= 20) AS popular_items
 FROM chosen c, bounds b"""
+
+COMPARE_MODELS_SQL = ALPHA_GRID_CTES_SQL + """,
+chosen AS (SELECT alpha FROM metrics WHERE ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY alpha LIMIT 1),
+cb_scored AS (
+  SELECT u.user_id, d.item_id,
+         CASE WHEN coalesce(n.norm, 0) > 0 THEN coalesce(s.s, 0) / n.norm ELSE 0 END AS score
+  FROM h_covered_n u JOIN docs d ON true
+  LEFT JOIN h_dots s ON s.user_id = u.user_id AND s.item_id = d.item_id
+  LEFT JOIN h_norm n ON n.user_id = u.user_id
+  WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = u.user_id AND x.item_id = d.item_id)
+),
+cb_preds AS (
+  SELECT * FROM (
+    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+    FROM cb_scored) WHERE rank <= 10
+),
+f_scores AS (
+  SELECT u.user_id, i.item_id, list_dot_product(u.f, i.f) + u.bias + i.bias AS score
+  FROM uv u JOIN h_users h USING (user_id), iv i
+  WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = u.user_id AND x.item_id = i.item_id)
+),
+f_preds AS (
+  SELECT * FROM (
+    SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, item_id) AS rank
+    FROM f_scores) WHERE rank <= 10
+),
+pop_rank AS (SELECT item_id, row_number() OVER (ORDER BY count(*) DESC, item_id) AS g FROM prepared GROUP BY item_id),
+pop_preds AS (
+  SELECT user_id, item_id, rank FROM (
+    SELECT u.user_id, p.item_id, row_number() OVER (PARTITION BY u.user_id ORDER BY p.g) AS rank
+    FROM h_users u, pop_rank p
+    WHERE NOT EXISTS (SELECT 1 FROM h_history x WHERE x.user_id = u.user_id AND x.item_id = p.item_id))
+  WHERE rank <= 10
+)""" + _metrics_sql("cb_preds", prefix="c_") + _metrics_sql("f_preds", prefix="f_") + \
+    _metrics_sql("pop_preds", prefix="p_") + """
+SELECT 'content' AS model, CAST(NULL AS DOUBLE) AS alpha, precision, recall, map, ndcg FROM c_metrics
+UNION ALL SELECT 'collaborative', NULL, precision, recall, map, ndcg FROM f_metrics
+UNION ALL SELECT 'hybrid', m.alpha, m.precision, m.recall, m.map, m.ndcg FROM metrics m JOIN chosen USING (alpha)
+UNION ALL SELECT 'popularity', NULL, precision, recall, map, ndcg FROM p_metrics"""

@@ -353,40 +353,44 @@ SAMPLE_USERS_SQL = PREPARED_CTES_SQL + HOLDOUT_CTES_SQL + "\nSELECT user_id FROM
 HOLDOUT_SPLIT_SQL = PREPARED_CTES_SQL + HOLDOUT_CTES_SQL + "\nSELECT * FROM holdout"
 
 
-def metrics_sql(predictions: str, group: str = "") -> str:
+def metrics_sql(predictions: str, group: str = "", prefix: str = "") -> str:
     """Metrics at 10 from a ``predictions (user_id, rank, item_id [, group])`` CTE
-    over the ``h_users`` / ``h_truth`` CTEs."""
+    over the ``h_users`` / ``h_truth`` CTEs, ending in a ``{prefix}metrics`` CTE."""
+    return _metrics_template(predictions, group).replace("@", prefix)
+
+
+def _metrics_template(predictions: str, group: str) -> str:
     g = f"{group}, " if group else ""
     frame = f"(SELECT u.user_id, g.{group} FROM h_users u, (SELECT DISTINCT {group} FROM {predictions}) g)" \
         if group else "h_users"
     join_g = f" AND f.{group} = p.{group}" if group else ""
     return f""",
-truth_n AS (SELECT user_id, count(*) AS a FROM h_truth GROUP BY user_id),
-hits AS (
+@truth_n AS (SELECT user_id, count(*) AS a FROM h_truth GROUP BY user_id),
+@hits AS (
   SELECT p.*, CASE WHEN t.item_id IS NULL THEN 0 ELSE 1 END AS hit
   FROM {predictions} p LEFT JOIN h_truth t USING (user_id, item_id) WHERE p.rank <= 10
 ),
-cum AS (SELECT *, sum(hit) OVER (PARTITION BY user_id{', ' + group if group else ''} ORDER BY rank) AS c FROM hits),
-per_pred AS (
+@cum AS (SELECT *, sum(hit) OVER (PARTITION BY user_id{', ' + group if group else ''} ORDER BY rank) AS c FROM @hits),
+@per_pred AS (
   SELECT user_id, {g}count(*) AS np, count(DISTINCT CASE WHEN hit = 1 THEN item_id END) AS dh,
          sum(CASE WHEN hit = 1 THEN c / rank ELSE 0 END) AS ap,
          sum(CASE WHEN hit = 1 THEN 1 / log2(rank + 1) ELSE 0 END) AS dcg
-  FROM cum GROUP BY ALL
+  FROM @cum GROUP BY ALL
 ),
-per_user AS (
+@per_user AS (
   SELECT f.*, coalesce(p.np, 0) AS np, coalesce(p.dh, 0) AS dh, coalesce(p.ap, 0) AS ap, coalesce(p.dcg, 0) AS dcg,
          coalesce(t.a, 0) AS a,
          (SELECT sum(1 / log2(r + 1)) FROM range(1, least(coalesce(t.a, 0), 10) + 1) AS s(r)) AS idcg
-  FROM {frame} f LEFT JOIN per_pred p ON p.user_id = f.user_id{join_g} LEFT JOIN truth_n t ON t.user_id = f.user_id
+  FROM {frame} f LEFT JOIN @per_pred p ON p.user_id = f.user_id{join_g} LEFT JOIN @truth_n t ON t.user_id = f.user_id
 ),
-metrics AS (
+@metrics AS (
   SELECT {g}
     coalesce(avg(CASE WHEN a > 0 AND np > 0 THEN dh / 10 ELSE 0 END), 0) AS precision,
     coalesce(avg(CASE WHEN a > 0 AND np > 0 THEN dh / a ELSE 0 END), 0) AS recall,
     coalesce(avg(CASE WHEN a > 0 AND np > 0 THEN ap / least(a, 10) ELSE 0 END), 0) AS map,
     coalesce(avg(CASE WHEN a > 0 AND np > 0 THEN dcg / idcg ELSE 0 END), 0) AS ndcg,
     count(*) AS n_users
-  FROM per_user {'GROUP BY ' + group if group else ''}
+  FROM @per_user {'GROUP BY ' + group if group else ''}
 )"""
 
 
