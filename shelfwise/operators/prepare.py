@@ -33,16 +33,21 @@ def drop_missing_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.filter(F.col("item_id").isNotNull() & F.col("title").isNotNull())
 
 
-def dedupe_interactions(interactions: DataFrame) -> DataFrame:
+def dedupe_interactions(interactions: DataFrame, with_counts: bool = False) -> DataFrame:
     """One row per (user, item): the earliest review, ties by the smaller rating.
 
     A grouped minimum over ``(ts, rating)`` rather than a window, so that map-side
-    partial aggregation collapses repeats before the shuffle.
+    partial aggregation collapses repeats before the shuffle. ``with_counts``
+    adds ``n_reviews``, the number of input rows of the pair, so that callers
+    can count the input without scanning it again.
     """
-    first = F.min(F.struct("ts", "rating")).alias("_first")
+    aggs = [F.min(F.struct("ts", "rating")).alias("_first")]
+    if with_counts:
+        aggs.append(F.count(F.lit(1)).alias("n_reviews"))
     return (
-        interactions.groupBy("user_id", "item_id").agg(first)
-        .select("user_id", "item_id", F.col("_first.rating").alias("rating"), F.col("_first.ts").alias("ts"))
+        interactions.groupBy("user_id", "item_id").agg(*aggs)
+        .select("user_id", "item_id", F.col("_first.rating").alias("rating"), F.col("_first.ts").alias("ts"),
+                *(["n_reviews"] if with_counts else []))
     )
 
 
@@ -102,15 +107,17 @@ class CoreResult:
         return [b - a for b, a in zip(before, self.rows_after_round)]
 
 
-def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5, max_rounds: int = 100) -> CoreResult:
+def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5, max_rounds: int = 100,
+           materialized: bool = False) -> CoreResult:
     """The largest sub-table where every user has ``min_user`` rows and every
     item ``min_item`` rows, by repeating ``min_activity`` until nothing changes.
 
     Each pass is materialised in the shared checkpoint folder, which keeps the
     plan of the next pass short and makes a lost executor cost one pass at most.
-    One count per pass decides whether to go on.
+    One count per pass decides whether to go on. ``materialized`` says the
+    input is already a checkpoint or a written table and need not be copied.
     """
-    current = cut_lineage(interactions)
+    current = interactions if materialized else cut_lineage(interactions)
     before = current.count()
     result = CoreResult(core=current, rows_before=before)
     n = before

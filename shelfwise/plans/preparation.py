@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators import prepare as P
 from ..operators import stats as S
-from ..session import job_dir
+from ..session import cut_lineage, job_dir
 from ..sources.tables import read_catalog, read_interactions, read_table, table_sizes, validate_tables
 
 MIN_USER = 5
@@ -78,8 +78,12 @@ def run_preparation(spark: SparkSession, reviews: DataFrame, item_meta: DataFram
     reviews, item_meta = validate_tables(reviews, item_meta)
     raw = reviews.select("user_id", F.col("parent_asin").alias("item_id"), "rating", F.col("timestamp").alias("ts"))
     complete = P.drop_missing_interactions(raw)
-    deduped = P.dedupe_interactions(complete)
-    core = P.k_core(deduped, min_user, min_item)
+    # One scan of the reviews: the deduplicated table carries each pair's row
+    # count, so the complete-review count is a sum over the materialised pairs.
+    counted = cut_lineage(P.dedupe_interactions(complete, with_counts=True))
+    n_complete = counted.agg(F.coalesce(F.sum("n_reviews"), F.lit(0))).first()[0]
+    deduped = counted.drop("n_reviews")
+    core = P.k_core(deduped, min_user, min_item, materialized=True)
     interim = P.normalize_ratings(core.core) if normalize else core.core
     catalog = P.restrict_catalog(P.dedupe_catalog(read_catalog(item_meta)), core.core)
 
@@ -102,7 +106,7 @@ def run_preparation(spark: SparkSession, reviews: DataFrame, item_meta: DataFram
     sizes = {
         "raw_reviews": reviews.count(),
         "raw_catalog": item_meta.count(),
-        "complete_reviews": complete.count(),
+        "complete_reviews": int(n_complete),
     }
     n_deduped = core.rows_before
     core_stats = processed.agg(F.count(F.lit(1)), F.countDistinct("user_id"), F.countDistinct("item_id")).first()
