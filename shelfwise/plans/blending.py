@@ -19,6 +19,7 @@ from ..operators import evaluate as E
 from ..operators import factors as M
 from ..operators import stats as S
 from ..session import fresh_dir, job_dir
+from ..sources.tables import table_path
 from .content import content_model, load_content_model
 from .factors import K, holdout, load_factor_model, save_factor_model, stored_model
 from .preparation import _exists, prepared_tables
@@ -96,9 +97,14 @@ def load_popular(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], "rank int, item_id string, n bigint")
 
 
+def blend_inputs(data_dir: str) -> list[str]:
+    """The table files the blend model depends on."""
+    return [table_path(data_dir, t) for t in ("reviews", "item_meta", "stop_words", "user_vectors", "item_vectors")]
+
+
 def blend_model(spark: SparkSession, data_dir: str) -> tuple[B.BlendParams, DataFrame]:
     """The stored blend parameters and popular list, fitted on first use."""
-    path = job_dir(spark, "blend_model", data_dir)
+    path = job_dir(spark, "blend_model", data_dir, blend_inputs(data_dir))
     if not _exists(spark, f"{path}/params/_SUCCESS"):
         fit_blend(spark, data_dir, path)
     p = load_blend_params(spark, path)
@@ -109,7 +115,7 @@ def blend_model(spark: SparkSession, data_dir: str) -> tuple[B.BlendParams, Data
 
 def fit_blend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and store the blend model where the serving queries read it."""
-    path = job_dir(spark, "blend_model", data_dir)
+    path = job_dir(spark, "blend_model", data_dir, blend_inputs(data_dir))
     out = fit_blend(spark, data_dir, path)
     return spark.createDataFrame(
         [(out["alpha"], out["cf_min"], out["cf_max"], out["cb_min"], out["cb_max"], out["best_ndcg"])],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import index_within_groups
 from ..operators import content as C
 from ..session import fresh_dir, job_dir
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .preparation import CATALOG_CTES_SQL, PREPARED_CTES_SQL, _exists, cleaned_catalog, prepared_tables
 from ..operators.prepare import flatten_catalog
 
@@ -52,9 +52,14 @@ def fit_on_processed_catalog(spark: SparkSession, data_dir: str) -> C.ContentMod
     return C.fit_content_model(catalog, stop_words(spark, data_dir))
 
 
+def content_inputs(data_dir: str) -> list[str]:
+    """The table files the text model depends on."""
+    return [table_path(data_dir, t) for t in ("reviews", "item_meta", "stop_words")]
+
+
 def content_model(spark: SparkSession, data_dir: str) -> C.ContentModel:
     """The stored text model for ``data_dir``, fitted and saved on first use."""
-    path = job_dir(spark, "content_model", data_dir)
+    path = job_dir(spark, "content_model", data_dir, content_inputs(data_dir))
     if not _exists(spark, f"{path}/corpus/_SUCCESS"):
         save_content_model(fit_on_processed_catalog(spark, data_dir), path)
     return load_content_model(spark, path)
@@ -94,7 +99,7 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_content_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the processed catalog, store vocabulary and item vectors where the
     content queries read them, return the stored vectors."""
-    path = job_dir(spark, "content_model", data_dir)
+    path = job_dir(spark, "content_model", data_dir, content_inputs(data_dir))
     save_content_model(fit_on_processed_catalog(spark, data_dir), path)
     return model_rows(load_content_model(spark, path))
 

@@ -59,7 +59,9 @@ def dedupe_feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated review table with the whole feed applied, through the
     resumable merge whose state lives in this session's job folder."""
-    state = job_dir(spark, "merge_review_feed", data_dir)
+    # The applied-feed state belongs to one base review table: a changed base
+    # starts a new state, while new feed rows resume the existing one.
+    state = job_dir(spark, "merge_review_feed", data_dir, [table_path(data_dir, "reviews")])
     return FD.apply_feed(spark, cleaned_interactions(spark, data_dir), read_table(spark, data_dir, "review_feed"),
                          state)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators import prepare as P
 from ..operators import stats as S
 from ..session import cut_lineage, job_dir
-from ..sources.tables import read_catalog, read_interactions, read_table, table_sizes, validate_tables
+from ..sources.tables import read_catalog, read_interactions, read_table, table_path, table_sizes, validate_tables
 
 MIN_USER = 5
 MIN_ITEM = 5
@@ -136,10 +136,15 @@ def load_prepared(spark: SparkSession, out_dir: str) -> PreparedTables:
                           read("reports/stage_counts"), read("interim/interactions"), read("interim/catalog"))
 
 
+def preparation_inputs(data_dir: str) -> list[str]:
+    """The table files the preparation reads."""
+    return [table_path(data_dir, "reviews"), table_path(data_dir, "item_meta")]
+
+
 def prepared_tables(spark: SparkSession, data_dir: str) -> PreparedTables:
     """The prepared tables for ``data_dir``: read back if this session already
     prepared them, otherwise prepared now."""
-    out = job_dir(spark, "prepare", data_dir)
+    out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
     marker = f"{out}/reports/stage_counts/_SUCCESS"
     if _exists(spark, marker):
         return load_prepared(spark, out)
@@ -159,7 +164,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full preparation job, replacing the stage tables that later jobs
     read; return the processed interactions."""
-    out = job_dir(spark, "prepare", data_dir)
+    out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
     return run_preparation(spark, read_table(spark, data_dir, "reviews"),
                            read_table(spark, data_dir, "item_meta"), out).interactions
 

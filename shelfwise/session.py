@@ -75,14 +75,38 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    parts = []
+    for path in sorted(paths):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str, inputs: list[str] | None = None) -> str:
     """A stable output folder for ``job`` over the tables in ``data_dir``.
 
-    Stable, so that rerunning the job over the same inputs in the same session
-    finds its earlier output (snapshots, applied feed positions, stream
-    checkpoints) and resumes instead of starting over.
+    Stable, so that rerunning the job over the same inputs finds its earlier
+    output (snapshots, applied feed positions, stream checkpoints, stage
+    tables) and resumes instead of starting over. With ``inputs`` (table file
+    paths), the folder also depends on those files' sizes and modification
+    times, so derived tables are rebuilt when their inputs change.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    key = os.path.abspath(data_dir)
+    if inputs:
+        key += "|" + input_fingerprint(spark, inputs)
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/jobs/{job}/{digest}"
 
 
