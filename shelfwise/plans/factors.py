@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as E
 from ..operators import factors as M
-from ..operators.blocks import Scorer, blocked_auc, blocked_top_k
+from ..operators.blocks import blocked_auc
 from ..session import fresh_dir
 from ..sources.tables import read_table
 from .content import requested_ids

@@ -12,7 +12,6 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -260,10 +259,6 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_tables(spark, data_dir).stage_counts
 
 
-def _stats_path(root: str) -> str:
-    return os.path.join(root, "features", "stats")
-
-
 # ---------------------------------------------------------------- SQL statements of the same results
 
 def _core_rounds_sql(source: str, rounds: int = 12, min_user: int = MIN_USER, min_item: int = MIN_ITEM) -> str:

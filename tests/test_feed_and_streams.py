@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from shelfwise.operators import feed as FD
 from shelfwise.sources.tables import REVIEW_FEED_SCHEMA
