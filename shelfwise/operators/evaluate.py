@@ -97,3 +97,19 @@ def ranking_metrics(users: DataFrame, truth: DataFrame, predictions: DataFrame,
     if group:
         return per.groupBy(*group).agg(*agg)
     return per.agg(*agg)
+
+
+METRIC_LABELS = (("Precision", "precision"), ("Recall", "recall"), ("MAP", "map"), ("NDCG", "ndcg"))
+
+
+def ranking_report(users: DataFrame, truth: DataFrame, predictions: DataFrame, ks: Sequence[int] = (10,)) -> DataFrame:
+    """``(metric, value)``: the four metrics for every cut-off in ``ks``, named
+    like ``NDCG@10``. Predictions must reach the largest cut-off."""
+    out = None
+    for k in ks:
+        m = ranking_metrics(users, truth, predictions, k)
+        rows = m.select(F.explode(F.array(
+            *[F.struct(F.lit(f"{label}@{k}").alias("metric"), F.col(col).alias("value")) for label, col in METRIC_LABELS]
+        )).alias("m")).select("m.metric", "m.value")
+        out = rows if out is None else out.unionByName(rows)
+    return out

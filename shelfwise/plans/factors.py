@@ -149,16 +149,11 @@ def ndcg_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_metrics(spark, data_dir).select(F.lit(K).alias("k"), "ndcg", "n_users")
 
 
-def ranking_report_of(metrics: DataFrame, k: int = K) -> DataFrame:
-    """The four metrics as rows named like ``NDCG@10``."""
-    return metrics.select(F.explode(F.array(
-        *[F.struct(F.lit(f"{label}@{k}").alias("metric"), F.col(col).alias("value"))
-          for label, col in (("Precision", "precision"), ("Recall", "recall"), ("MAP", "map"), ("NDCG", "ndcg"))]
-    )).alias("m")).select("m.metric", "m.value")
-
-
-def ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking_report_of(factor_metrics(spark, data_dir))
+def ranking_report(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (K,)) -> DataFrame:
+    """Precision, recall, MAP and NDCG of the stored factor model for each cut-off in ``ks``."""
+    split = holdout(spark, data_dir)
+    preds = holdout_predictions(split, stored_model(spark, data_dir), max(ks))
+    return E.ranking_report(split.select("user_id"), split.filter(F.col("part") == "truth"), preds, ks)
 
 
 def written_split(spark: SparkSession, data_dir: str, job: str) -> DataFrame:

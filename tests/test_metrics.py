@@ -62,3 +62,12 @@ def test_group_numbering_splits_a_hot_group(spark):
         mine = sorted((ts, item) for u, item, ts in rows if u == user)
         want.update({(user, item): i + 1 for i, (_, item) in enumerate(mine)})
     assert got == want
+
+
+def test_report_names_every_cut_off(spark):
+    users = spark.createDataFrame([("a",)], "user_id string")
+    truth = spark.createDataFrame([("a", "1"), ("a", "2")], "user_id string, item_id string")
+    preds = spark.createDataFrame([("a", 1, "1"), ("a", 2, "9"), ("a", 3, "2")], "user_id string, rank int, item_id string")
+    rows = {r.metric: r.value for r in E.ranking_report(users, truth, preds, (1, 3)).collect()}
+    assert set(rows) == {f"{m}@{k}" for m in ("Precision", "Recall", "MAP", "NDCG") for k in (1, 3)}
+    assert rows["Precision@1"] == 1.0 and abs(rows["Precision@3"] - 2 / 3) < 1e-12 and rows["Recall@3"] == 1.0

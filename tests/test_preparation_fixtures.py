@@ -95,3 +95,23 @@ def test_flatten_and_combine_text(spark):
     assert flat[("i1", "categories")] == "a  b" and flat[("i1", "brand")] == "" and flat[("i1", "description")] == ""
     combined = {r.item_id: r.combined_text for r in P.flatten_catalog(df).collect()}
     assert combined == {"i1": "Title a  b", "i2": "  ", "i3": ""}
+
+
+def test_equal_bounds_and_constant_ratings(spark):
+    from shelfwise.operators.factors import normalize
+
+    df = spark.createDataFrame([(0.5,), (None,), (3.0,)], "score double")
+    flat = [r.v for r in df.select(normalize(F.col("score"), 1.0, 1.0).alias("v")).collect()]
+    assert flat == [0.0, None, 0.0]
+    clipped = sorted((r.v is None, r.v) for r in df.select(normalize(F.col("score"), 0.0, 2.0).alias("v")).collect())
+    assert clipped == [(False, 0.25), (False, 1.0), (True, None)]
+    same = spark.createDataFrame([("u", "i", 3.0, 1), ("v", "j", 3.0, 2)], "user_id string, item_id string, rating double, ts long")
+    assert {r.rating_normalized for r in P.normalize_ratings(same).collect()} == {1.0}
+
+
+def test_text_of_only_stop_words_has_no_tokens(spark):
+    from shelfwise.operators import content as C
+
+    df = spark.createDataFrame([("x", "the a THE"), ("y", None)], "item_id string, combined_text string")
+    assert {r.item_id: r.tokens for r in C.tokenize(df, ["the"]).collect()} == {"x": [], "y": []}
+    assert C.term_counts(C.tokenize(df, ["the"])).count() == 0
