@@ -115,3 +115,15 @@ def fallback_for(users: DataFrame, popular_results: DataFrame) -> DataFrame:
         "user_id", "rank", "item_id", "title", F.lit(1.0).alias("score"),
         F.lit(None).cast("double").alias("cf_contribution"), F.lit(None).cast("double").alias("cb_contribution"),
         F.lit(FALLBACK).alias("source"))
+
+
+def nest_results(flat: DataFrame, keys: Sequence[str] = ("query_type", "query_id")) -> DataFrame:
+    """One row per query with its results as an array of structs in rank order.
+
+    Each query's list is at most k rows long, so collecting it per key is
+    bounded; sorting the structs by their leading ``rank`` field restores order.
+    """
+    keys = list(keys)
+    fields = [c for c in flat.columns if c not in keys]
+    ordered = ["rank"] + [c for c in fields if c != "rank"]
+    return flat.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*ordered))).alias("results"))

@@ -70,3 +70,12 @@ def test_serving_honours_list_length_and_quarantines(spark, data_dir):
     joined = per.join(checked, "request_id")
     assert joined.filter(~F.col("valid")).count() == 0
     assert joined.filter((F.col("m") > F.col("k")) | (F.col("n") != F.col("m"))).count() == 0
+
+
+def test_nested_results_keep_rank_order(spark):
+    flat = spark.createDataFrame(
+        [("user", "u1", 2, "b", 0.5), ("user", "u1", 1, "a", 0.9), ("item_cf", "i1", 1, "c", 0.1)],
+        "query_type string, query_id string, rank int, result_id string, score double")
+    nested = {(r.query_type, r.query_id): [x.result_id for x in r.results]
+              for r in B.nest_results(flat).collect()}
+    assert nested == {("user", "u1"): ["a", "b"], ("item_cf", "i1"): ["c"]}
