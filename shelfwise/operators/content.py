@@ -71,6 +71,7 @@ def vocabulary(counts: DataFrame, n_docs: int, settings: TextSettings = TextSett
         (F.col("df") >= F.lit(lo)) & (F.col("df") <= F.lit(hi)))
     if settings.max_features is not None:
         kept = terms.orderBy(F.col("cf").desc(), F.col("term").asc()).limit(settings.max_features)
+        # At most max_features rows remain, so numbering them in one task is bounded.
         indexed = kept.withColumn("term_idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
     else:
         indexed = global_index(terms, ["term"], "term_idx")

@@ -1,7 +1,7 @@
 """Declared schemas of the shop's tables and readers for them.
 
 Reading with a declared schema (rather than whatever a file happens to carry)
-keeps every job on one contract: a file with a missing or retyped column fails
+keeps every job on one schema: a file with a missing or retyped column fails
 at read time instead of producing silently different results downstream.
 """
 
