@@ -131,23 +131,6 @@ def _raw_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame) -> dict[str, n
     return {"cf": cf, "cb": cb}
 
 
-def _exclusion_mask(scorer: Scorer, q: pd.DataFrame, x: pd.DataFrame, cids: np.ndarray) -> np.ndarray:
-    mask = np.zeros((len(q), len(cids)), dtype=bool)
-    position = {cid: j for j, cid in enumerate(cids)}
-    if scorer.exclude_self:
-        for i, qid in enumerate(q["qid"]):
-            j = position.get(qid)
-            if j is not None:
-                mask[i, j] = True
-    if len(x):
-        row = {qid: i for i, qid in enumerate(q["qid"])}
-        for qid, cid in zip(x["qid"], x["x_cid"]):
-            i, j = row.get(qid), position.get(cid)
-            if i is not None and j is not None:
-                mask[i, j] = True
-    return mask
-
-
 def _top_rows(scores: np.ndarray, mask: np.ndarray, k: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and key of each row's first ``k`` unmasked entries by
     (rounded score desc, column asc); columns are in candidate id order.
@@ -166,7 +149,47 @@ def _top_rows(scores: np.ndarray, mask: np.ndarray, k: int | None) -> tuple[np.n
     return rows[keep], cols[keep], vals[keep]
 
 
-def _block_function(scorer: Scorer, k: int):
+# Rows of each side scored at once inside a task; a block larger than this is
+# walked in chunks, so a task's memory does not grow with the block size.
+QUERY_CHUNK = 1024
+CANDIDATE_CHUNK = 4096
+
+
+def _exclusion_pairs(scorer: Scorer, q: pd.DataFrame, x: pd.DataFrame, cids: np.ndarray):
+    """Excluded (row, column) pairs of the block, sorted by row."""
+    position = {cid: j for j, cid in enumerate(cids)}
+    rows, cols = [], []
+    if scorer.exclude_self:
+        for i, qid in enumerate(q["qid"]):
+            j = position.get(qid)
+            if j is not None:
+                rows.append(i)
+                cols.append(j)
+    if len(x):
+        row = {qid: i for i, qid in enumerate(q["qid"])}
+        for qid, cid in zip(x["qid"], x["x_cid"]):
+            i, j = row.get(qid), position.get(cid)
+            if i is not None and j is not None:
+                rows.append(i)
+                cols.append(j)
+    xi, xj = np.asarray(rows, dtype=np.int64), np.asarray(cols, dtype=np.int64)
+    order = np.argsort(xi, kind="stable")
+    return xi[order], xj[order]
+
+
+def _first_k_per_row(rows: np.ndarray, cols: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
+    """Indexes of each row's first ``k`` entries by (key desc, column asc)."""
+    order = np.lexsort((cols, -keys, rows))
+    sorted_rows = rows[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(sorted_rows)) + 1]
+    lengths = np.diff(np.r_[starts, sorted_rows.size])
+    rank = np.arange(sorted_rows.size) - np.repeat(starts, lengths)
+    return order[rank < k]
+
+
+def _block_function(scorer: Scorer, k: int | None):
+    alphas = scorer.alphas if scorer.kind == "blend" else [None]
+
     def score_block(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return _empty(scorer)
@@ -180,21 +203,46 @@ def _block_function(scorer: Scorer, k: int):
         c = c.sort_values("cid", kind="stable").reset_index(drop=True)
         cids = c["cid"].to_numpy(dtype=object)
         qids = q["qid"].to_numpy(dtype=object)
-        mask = _exclusion_mask(scorer, q, x, cids)
-        parts = _raw_scores(scorer, q, c)
-        if scorer.kind != "blend":
-            s = parts["score"]
-            r, j, key = _top_rows(s, mask, k)
-            return pd.DataFrame({"qid": qids[r], "cid": cids[j], "score": s[r, j], "key": key})
+        xi, xj = _exclusion_pairs(scorer, q, x, cids)
         frames = []
-        cf, cb = parts["cf"], parts["cb"]
-        for a in scorer.alphas:
-            cfc, cbc = a * cf, (1.0 - a) * cb
-            s = cfc + cbc
-            r, j, key = _top_rows(s, mask, k)
-            frames.append(pd.DataFrame({
-                "qid": qids[r], "cid": cids[j], "score": s[r, j], "key": key, "alpha": float(a),
-                "cf_contribution": cfc[r, j], "cb_contribution": cbc[r, j]}))
+        for q0 in range(0, len(q), QUERY_CHUNK):
+            q1 = min(q0 + QUERY_CHUNK, len(q))
+            qs = q.iloc[q0:q1].reset_index(drop=True)
+            lo, hi = np.searchsorted(xi, q0), np.searchsorted(xi, q1)
+            sub_i, sub_j = xi[lo:hi] - q0, xj[lo:hi]
+            found = {a: [] for a in alphas}
+            for c0 in range(0, len(c), CANDIDATE_CHUNK):
+                c1 = min(c0 + CANDIDATE_CHUNK, len(c))
+                cs = c.iloc[c0:c1].reset_index(drop=True)
+                mask = np.zeros((q1 - q0, c1 - c0), dtype=bool)
+                inside = (sub_j >= c0) & (sub_j < c1)
+                mask[sub_i[inside], sub_j[inside] - c0] = True
+                parts = _raw_scores(scorer, qs, cs)
+                for a in alphas:
+                    if a is None:
+                        s, extra = parts["score"], {}
+                    else:
+                        cfc, cbc = a * parts["cf"], (1.0 - a) * parts["cb"]
+                        s, extra = cfc + cbc, {"cf_contribution": cfc, "cb_contribution": cbc}
+                    r, j, key = _top_rows(s, mask, k)
+                    found[a].append((r, j + c0, key, s[r, j], {n: v[r, j] for n, v in extra.items()}))
+            for a in alphas:
+                r = np.concatenate([f[0] for f in found[a]])
+                j = np.concatenate([f[1] for f in found[a]])
+                key = np.concatenate([f[2] for f in found[a]])
+                score = np.concatenate([f[3] for f in found[a]])
+                extra = {n: np.concatenate([f[4][n] for f in found[a]]) for n in found[a][0][4]}
+                if k is not None and len(found[a]) > 1:
+                    keep = _first_k_per_row(r, j, key, k)
+                    r, j, key, score = r[keep], j[keep], key[keep], score[keep]
+                    extra = {n: v[keep] for n, v in extra.items()}
+                frame = {"qid": qids[r + q0], "cid": cids[j], "score": score, "key": key}
+                if a is not None:
+                    frame["alpha"] = float(a)
+                    frame.update(extra)
+                frames.append(pd.DataFrame(frame))
+        if not frames:
+            return _empty(scorer)
         return pd.concat(frames, ignore_index=True)
     return score_block
 
@@ -223,8 +271,8 @@ def block_counts(n_queries: int, n_candidates: int, parallelism: int, query_bloc
 
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scorer: Scorer,
-                  exclude: DataFrame | None = None, query_block: int = 512,
-                  candidate_block: int | None = None) -> DataFrame:
+                  exclude: DataFrame | None = None, query_block: int = 8192,
+                  candidate_block: int = 32768) -> DataFrame:
     """The first ``k`` candidates of every query by ``scorer``.
 
     Returns ``qid, rank, cid, score`` (plus ``alpha, cf_contribution,
@@ -232,8 +280,6 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scor
     candidates are all excluded return fewer rows or none. With ``k`` None every
     non-excluded pair is returned, without ``rank``.
     """
-    if candidate_block is None:
-        candidate_block = 512 if scorer.kind in ("text", "blend") else 2048
     q_cols = ["qid"] + scorer.query_columns()
     c_cols = ["cid"] + scorer.candidate_columns()
     queries = queries.select(*q_cols)

@@ -32,9 +32,19 @@ def _brute(qv, qb, cv, cb, qids, cids, kind, exclude, k):
     return out
 
 
+@pytest.fixture(params=[(1024, 4096), (2, 3)], ids=["one-chunk", "many-chunks"])
+def chunks(request, monkeypatch):
+    """Score blocks whole, or walk them in tiny chunks inside the task."""
+    import shelfwise.operators.blocks as blocks
+
+    monkeypatch.setattr(blocks, "QUERY_CHUNK", request.param[0])
+    monkeypatch.setattr(blocks, "CANDIDATE_CHUNK", request.param[1])
+    return request.param
+
+
 @pytest.mark.parametrize("kind", ["dot", "cosine"])
 @pytest.mark.parametrize("query_block,candidate_block", [(1000, 1000), (3, 4)])
-def test_matches_brute_force(spark, kind, query_block, candidate_block):
+def test_matches_brute_force(spark, chunks, kind, query_block, candidate_block):
     rng = np.random.default_rng(1)
     qv, cv = _vectors(rng, 9, 5), _vectors(rng, 23, 5)
     cv[5] = cv[6]  # an exact tie between two candidates
@@ -61,7 +71,7 @@ def test_matches_brute_force(spark, kind, query_block, candidate_block):
         assert np.allclose([s for _, s in by_q[qid]], [s for _, s in rows])
 
 
-def test_all_pairs_and_full_exclusion(spark):
+def test_all_pairs_and_full_exclusion(spark, chunks):
     q = spark.createDataFrame([("u", [1.0, 0.0], 0.0)], "qid string, vec array<float>, bias double")
     c = spark.createDataFrame([("a", [1.0, 1.0], 0.5), ("b", [0.0, 2.0], 0.0)], "cid string, vec array<float>, bias double")
     pairs = blocked_top_k(q, c, None, Scorer("dot")).collect()

@@ -49,7 +49,12 @@ def _sparse(rng, n, vocab, density=0.3):
 
 
 @pytest.mark.parametrize("candidate_block", [1000, 3])
-def test_text_and_blend_scoring_match_brute_force(spark, candidate_block):
+@pytest.mark.parametrize("chunk", [(1024, 4096), (2, 4)])
+def test_text_and_blend_scoring_match_brute_force(spark, monkeypatch, candidate_block, chunk):
+    import shelfwise.operators.blocks as blocks
+
+    monkeypatch.setattr(blocks, "QUERY_CHUNK", chunk[0])
+    monkeypatch.setattr(blocks, "CANDIDATE_CHUNK", chunk[1])
     rng = np.random.default_rng(2)
     vocab = 12
     items = _sparse(rng, 15, vocab)
