@@ -81,7 +81,8 @@ def blended(users: DataFrame, factors: FactorModel, content: ContentModel, histo
     queries = blend_queries(users, factors, content, history)
     exclude = None if seen is None else seen.select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid"))
     out = blocked_top_k(queries, blend_candidates(factors, content), k,
-                        Scorer("blend", alphas=alphas, lo=params.cf_min, hi=params.cf_max), exclude=exclude)
+                        Scorer("blend", alphas=alphas, lo=params.cf_min, hi=params.cf_max), exclude=exclude,
+                        materialize=True)
     cols = [F.col("qid").alias("user_id")] + ([F.col("rank").cast("int")] if k is not None else []) + [
         F.col("cid").alias("item_id"), "score", "cf_contribution", "cb_contribution", "alpha"]
     return out.select(*cols)

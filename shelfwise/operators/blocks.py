@@ -41,6 +41,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import SCORE_DECIMALS, top_k_per_key
+from ..session import cut_lineage
 
 EPS = 1e-9
 
@@ -272,18 +273,24 @@ def block_counts(n_queries: int, n_candidates: int, parallelism: int, query_bloc
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scorer: Scorer,
                   exclude: DataFrame | None = None, query_block: int = 8192,
-                  candidate_block: int = 32768) -> DataFrame:
+                  candidate_block: int = 32768, materialize: bool = False) -> DataFrame:
     """The first ``k`` candidates of every query by ``scorer``.
 
     Returns ``qid, rank, cid, score`` (plus ``alpha, cf_contribution,
     cb_contribution`` for blends; ranks are per query and alpha). Queries whose
     candidates are all excluded return fewer rows or none. With ``k`` None every
-    non-excluded pair is returned, without ``rank``.
+    non-excluded pair is returned, without ``rank``. ``materialize`` stores both
+    inputs once first; callers pass it when an input is costly to recompute,
+    since the inputs are read twice (to size the blocks and to score).
     """
     q_cols = ["qid"] + scorer.query_columns()
     c_cols = ["cid"] + scorer.candidate_columns()
     queries = queries.select(*q_cols)
     candidates = candidates.select(*c_cols)
+    if materialize:
+        # Derived inputs (profiles, grouped text vectors) are computed once:
+        # sizing the blocks counts the stored rows and scoring reads them.
+        queries, candidates = cut_lineage(queries), cut_lineage(candidates)
     pairs = None
     if exclude is not None:
         pairs = exclude.select("qid", F.col("cid").alias("x_cid")).distinct()

@@ -159,7 +159,7 @@ def similar_items(query_ids: DataFrame, model: ContentModel, k: int = 10) -> Dat
         F.coalesce("t_idx", F.array().cast("array<int>")).alias("t_idx"),
         F.coalesce("t_w", F.array().cast("array<double>")).alias("t_w"),
         F.when(F.col("q_norm") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("q_norm"))
-    top = blocked_top_k(queries, item_candidates(model), k, Scorer("text", exclude_self=True))
+    top = blocked_top_k(queries, item_candidates(model), k, Scorer("text", exclude_self=True), materialize=True)
     return top.select(F.col("qid").alias("query_id"), F.col("rank").cast("int"), F.col("cid").alias("item_id"), "score")
 
 
@@ -196,7 +196,7 @@ def recommend_for_users(user_ids: DataFrame, history: DataFrame, model: ContentM
         F.coalesce("t_idx", F.array().cast("array<int>")).alias("t_idx"),
         F.coalesce("t_w", F.array().cast("array<double>")).alias("t_w"),
         F.coalesce("q_norm", F.lit(0.0)).alias("q_norm"))
-    top = blocked_top_k(queries, item_candidates(model), k, Scorer("text"), exclude=seen)
+    top = blocked_top_k(queries, item_candidates(model), k, Scorer("text"), exclude=seen, materialize=True)
     return top.select(F.col("qid").alias("user_id"), F.col("rank").cast("int"), F.col("cid").alias("item_id"), "score")
 
 
