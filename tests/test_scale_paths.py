@@ -112,3 +112,17 @@ def test_snapshot_rewrites_both_when_one_is_missing(spark, data_root):
     stamp = os.path.getmtime(os.path.join(out, "reviews", "_SUCCESS"))
     land_snapshot(spark, reviews, meta, out)   # both complete: nothing is rewritten
     assert os.path.getmtime(os.path.join(out, "reviews", "_SUCCESS")) == stamp
+
+
+def test_unfitted_models_are_not_saved(spark):
+    from shelfwise.operators.content import ContentModel
+    from shelfwise.operators.factors import FactorModel
+    from shelfwise.plans.content import save_content_model
+    from shelfwise.plans.factors import save_factor_model
+
+    out = tempfile.mkdtemp(prefix="unfitted-test-")
+    for save, model in ((save_content_model, None), (save_content_model, ContentModel(None, None, None, 0)),
+                        (save_factor_model, None), (save_factor_model, FactorModel(None, None))):
+        with pytest.raises(ValueError, match="not been fitted"):
+            save(model, os.path.join(out, "model"))
+    assert os.listdir(out) == []
