@@ -79,3 +79,24 @@ def test_nested_results_keep_rank_order(spark):
     nested = {(r.query_type, r.query_id): [x.result_id for x in r.results]
               for r in B.nest_results(flat).collect()}
     assert nested == {("user", "u1"): ["a", "b"], ("item_cf", "i1"): ["c"]}
+
+
+def test_blend_model_load_rules(spark, data_dir):
+    import shutil
+    import tempfile
+
+    from shelfwise.plans.content import content_model, save_content_model
+    from shelfwise.plans.factors import save_factor_model
+
+    path = tempfile.mkdtemp(prefix="blend-load-test-")
+    blending.save_blend_params(spark, {"alpha": 0.3, "cf_min": -1.0, "cf_max": 2.0, "cb_min": 0.0, "cb_max": 1.0},
+                               path)
+    with pytest.raises(FileNotFoundError):
+        blending.load_blend_model(spark, path)
+    save_factor_model(factors.stored_model(spark, data_dir), f"{path}/factors")
+    save_content_model(content_model(spark, data_dir), f"{path}/content")
+    row = blending.load_blend_model(spark, path).first()
+    assert (row.alpha, row.cf_min, row.cf_max, row.popular_items) == (0.3, -1.0, 2.0, [])
+    shutil.rmtree(f"{path}/content")  # the test removes a sub-model it wrote itself
+    with pytest.raises(FileNotFoundError):
+        blending.load_blend_model(spark, path)
