@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import chain, filterfalse
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,7 @@ class Remembered:
         if len(self.seen) > self.limit:
             self.seen, self.older = {}, self.seen
         seen, older, new = self.seen, self.older, []
-        for word in set().union(*texts) - seen.keys():
+        for word in set(filterfalse(seen.__contains__, chain.from_iterable(texts))):
             if word in older:
                 seen[word] = older[word]
             else:

@@ -39,9 +39,10 @@ IDS_PER_FILE = 1 << 22
 # Every so many boundaries, the place of one in the upper bits is written down.
 SELECT_EVERY = 64
 
-# White space and the word behind it. Byte-level BPE never joins a word with the
-# white space that follows it, so these parts are encoded independently.
-_PARTS = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
+# White space and the letters and digits behind it, or else all up to the next
+# white space. Byte-level BPE never joins what these cuts separate, so the parts
+# are encoded independently.
+_PARTS = re.compile(r"[^\S\x1c-\x1f]*[^\W_]+|[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 
 
 def _padded(data: bytes) -> bytes:
@@ -160,28 +161,26 @@ class PartEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+        self.border = next(iter(sorted((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)), None)
         self.parts = Remembered(self._encode_parts)
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
         """Packed ids of each part.
 
-        Parts that begin with white space and end with a word do not touch each
-        other's ids, so they are encoded as one text and cut by offset.
+        Many parts are encoded in one call: a special token between two texts
+        keeps them apart, and its id shows where to cut.
         """
-        packed: dict[int, bytes] = {}
-        whole = [i for i, p in enumerate(parts) if p[0] in " \n" and not p[-1].isspace()]
-        for first in range(0, len(whole), 4096):
-            some = whole[first:first + 4096]
-            code = self.tokenizer.encode("".join([parts[i] for i in some]), add_special_tokens=False)
-            ids = np.array(code.ids, self.dtype)
-            begins = np.array([a for a, _ in code.offsets])
-            cuts = np.searchsorted(begins, np.cumsum([0, *(len(parts[i]) for i in some)])).tolist()
+        if not self.border or any(self.border[0] in p for p in parts):
+            codes = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+            return [np.array(c.ids, self.dtype).tobytes() for c in codes]
+        packed: list[bytes] = []
+        for first in range(0, len(parts), 4096):
+            text = self.border[0].join([*parts[first:first + 4096], ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
             data, width = ids.tobytes(), self.dtype.itemsize
-            packed.update((i, data[a * width:b * width]) for i, a, b in zip(some, cuts, cuts[1:]))
-        single = [i for i in range(len(parts)) if i not in packed]
-        for i, code in zip(single, self.tokenizer.encode_batch_fast([parts[i] for i in single], add_special_tokens=False)):
-            packed[i] = np.array(code.ids, self.dtype).tobytes()
-        return [packed[i] for i in range(len(parts))]
+            cuts = (np.flatnonzero(ids == self.border[1]) * width).tolist()
+            packed += [data[a:b] for a, b in zip([0, *(c + width for c in cuts)], cuts)]
+        return packed
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text; none for null."""
