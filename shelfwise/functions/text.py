@@ -48,11 +48,11 @@ def tokens(text: Column, stop_words: Sequence[str]) -> Column:
     return F.filter(found, lambda t: ~F.array_contains(stops, t))
 
 
-def unigrams_and_bigrams(toks: Column) -> Column:
-    """Each token and each pair of consecutive tokens joined by one space."""
-    pairs = F.when(
-        F.size(toks) >= 2,
-        F.transform(F.sequence(F.lit(1), F.size(toks) - 1),
-                    lambda i: F.concat(F.element_at(toks, i), F.lit(" "), F.element_at(toks, i + 1))),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, pairs)
+def word_ngrams(toks: Column, longest: int) -> Column:
+    """Each run of one to ``longest`` consecutive tokens, joined by one space."""
+    def runs(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(toks) - size + 1)
+        return F.when(F.size(toks) >= size, F.transform(starts, lambda i: F.array_join(F.slice(toks, i, size), " "))).otherwise(
+            F.array().cast("array<string>"))
+
+    return F.concat(toks, *[runs(size) for size in range(2, longest + 1)])

@@ -89,7 +89,8 @@ def lsh_similar(query_ids: DataFrame, vectors: DataFrame, id_col: str, k: int =
     the exact blocked search, so every query with enough rows returns ``k``.
     Returns ``(query_id, rank, id, score)``.
     """
-    width = int(vectors.select(F.size("features")).first()[0])
+    first = vectors.select(F.size("features")).first()
+    width = int(first[0]) if first else 0
     planes = _hyperplanes(width, tables, bits, seed)
     hashed = vectors.select(id_col, "features").mapInPandas(
         _signature_function(id_col, planes), f"{id_col} string, t int, s int")

@@ -7,7 +7,6 @@ by ``max_features``, so it is the one side that may be broadcast.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_index
-from ..functions.text import tokens, unigrams_and_bigrams
+from ..functions.text import tokens, word_ngrams
 from .blocks import Scorer, blocked_top_k
 
 # Largest stop-word list that is inlined into the token expression.
@@ -46,9 +45,9 @@ def tokenize(texts: DataFrame, stop_words: Sequence[str], text_col: str = "combi
 
 
 def term_counts(tokenized: DataFrame, ngram_max: int = 2) -> DataFrame:
-    """``(item_id, term, n)``: occurrences of each 1-word (and, with ``ngram_max``
-    2, 2-word) term per item."""
-    terms = unigrams_and_bigrams(F.col("tokens")) if ngram_max >= 2 else F.col("tokens")
+    """``(item_id, term, n)``: occurrences of each term of one to ``ngram_max``
+    words per item."""
+    terms = word_ngrams(F.col("tokens"), ngram_max)
     return (
         tokenized.select("item_id", F.explode(terms).alias("term"))
         .groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -198,7 +197,3 @@ def recommend_for_users(user_ids: DataFrame, history: DataFrame, model: ContentM
         F.coalesce("q_norm", F.lit(0.0)).alias("q_norm"))
     top = blocked_top_k(queries, item_candidates(model), k, Scorer("text"), exclude=seen, materialize=True)
     return top.select(F.col("qid").alias("user_id"), F.col("rank").cast("int"), F.col("cid").alias("item_id"), "score")
-
-
-def idf_value(n_docs: int, df: int) -> float:
-    return math.log((1 + n_docs) / (1 + df)) + 1

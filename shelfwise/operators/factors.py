@@ -112,12 +112,6 @@ def model_table(model: FactorModel) -> DataFrame:
         model.items.select(F.lit("item").alias("entity"), F.col("item_id").alias("id"), "features", "bias"))
 
 
-def from_model_table(table: DataFrame) -> FactorModel:
-    users = table.filter(F.col("entity") == "user").select(F.col("id").alias("user_id"), "features", "bias")
-    items = table.filter(F.col("entity") == "item").select(F.col("id").alias("item_id"), "features", "bias")
-    return FactorModel(users, items)
-
-
 def train_als(prepared: DataFrame, rank: int = 64, max_iter: int = 20, reg: float = 1.0, alpha: float = 1.0,
               seed: int = 42) -> FactorModel:
     """Implicit-feedback alternating least squares (Hu, Koren and Volinsky).
@@ -138,7 +132,8 @@ def train_als(prepared: DataFrame, rank: int = 64, max_iter: int = 20, reg: floa
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
               userCol="user_idx", itemCol="item_idx", ratingCol="value", nonnegative=False,
               checkpointInterval=5, coldStartStrategy="drop")
-    fitted = als.fit(positives)
+    # One block of users and items per task that the cluster runs at once.
+    fitted = als.setNumBlocks(max(10, prepared.sparkSession.sparkContext.defaultParallelism)).fit(positives)
     user_ids = positives.select("user_id", "user_idx").distinct()
     item_ids = positives.select("item_id", "item_idx").distinct()
     users = fitted.userFactors.join(user_ids, F.col("id") == F.col("user_idx")).select(

@@ -107,7 +107,7 @@ class CoreResult:
         return [b - a for b, a in zip(before, self.rows_after_round)]
 
 
-def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5, max_rounds: int = 100,
+def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5,
            materialized: bool = False) -> CoreResult:
     """The largest sub-table where every user has ``min_user`` rows and every
     item ``min_item`` rows, by repeating ``min_activity`` until nothing changes.
@@ -121,7 +121,7 @@ def k_core(interactions: DataFrame, min_user: int = 5, min_item: int = 5, max_ro
     before = current.count()
     result = CoreResult(core=current, rows_before=before)
     n = before
-    for _ in range(max_rounds):
+    while True:
         nxt = cut_lineage(min_activity(current, min_user, min_item, rows=n))
         m = nxt.count()
         result.rows_after_round.append(m)

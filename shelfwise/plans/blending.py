@@ -70,8 +70,9 @@ def fit_blend_with(spark: SparkSession, prepared: DataFrame, factors: M.FactorMo
     grid = alpha_grid_of(split, tuner, content, B.BlendParams(B.ALPHA_GRID[0], t_lo, t_hi))
     alpha, ndcg = best_alpha_of(grid)
     out = {"alpha": alpha, "cf_min": lo, "cf_max": hi, "cb_min": 0.0, "cb_max": 1.0, "best_ndcg": ndcg}
-    save_blend_params(spark, out, path)
+    # The parameters mark the model as complete, so they come last.
     S.item_popularity(prepared, POPULAR_LENGTH).write.mode("overwrite").parquet(f"{path}/popular")
+    save_blend_params(spark, out, path)
     return out
 
 

@@ -12,11 +12,11 @@ from ..operators import approx as A
 from ..operators import factors as M
 from ..operators import feed as FD
 from ..operators import prepare as P
-from ..session import fresh_dir, job_dir
+from ..session import job_dir
 from ..sources.tables import ITEM_META_SCHEMA, REVIEWS_SCHEMA, read_table, table_path
 from ..streaming import feed_streams as ST
 from .factors import stored_model
-from .preparation import (COMPLETE_REVIEWS_SQL, MIN_ITEM, MIN_USER, PREPARED_CTES_SQL, _complete, _core_rounds_sql,
+from .preparation import (COMPLETE_REVIEWS_SQL, MIN_ITEM, MIN_USER, PREPARED_CTES_SQL, _complete, _core_rounds_sql, reported_core,
                           _exists, cleaned_interactions, prepared_tables)
 
 
@@ -71,8 +71,9 @@ def merge_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def core_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The core of the merged reviews; rows removed per round go to the job's ``core_rounds`` table."""
     merged = merged_reviews(spark, data_dir).select("user_id", "item_id", "rating", "ts")
-    return P.k_core(merged, MIN_USER, MIN_ITEM).core
+    return reported_core(spark, P.k_core(merged, MIN_USER, MIN_ITEM), job_dir(spark, "core_after_feed", data_dir))
 
 
 def retrain_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,8 @@ def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def _ingest_dir(spark: SparkSession, data_dir: str) -> str:
-    out = fresh_dir(spark, "feed_stream")
+    # A stable folder: the next run goes on where this one ends. A replaced feed starts anew.
+    out = job_dir(spark, "feed_stream", data_dir, [feed_source(data_dir)])
     ST.ingest(spark, feed_source(data_dir), out)
     return out
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import prepare as P
 from ..operators import stats as S
-from ..session import cut_lineage, job_dir
+from ..session import cut_lineage, job_dir, path_exists
 from ..sources.tables import read_catalog, read_interactions, read_table, table_path, table_sizes, validate_tables
 
 MIN_USER = 5
@@ -65,6 +65,23 @@ def core_of(spark: SparkSession, data_dir: str) -> P.CoreResult:
     return P.k_core(cleaned_interactions(spark, data_dir), MIN_USER, MIN_ITEM)
 
 
+def reported_core(spark: SparkSession, result: P.CoreResult, out_dir: str) -> DataFrame:
+    """The core, after writing the rows that each round removed to ``out_dir/core_rounds``."""
+    spark.createDataFrame([(i + 1, n) for i, n in enumerate(result.removed_per_round())], "round int, rows_removed bigint").coalesce(
+        1).write.mode("overwrite").parquet(f"{out_dir}/core_rounds")
+    return result.core
+
+
+def checked_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Reviews and catalog under their declared schemas.
+
+    The files' own columns are checked first, since a declared schema would fill
+    a missing column with nulls.
+    """
+    validate_tables(read_table(spark, data_dir, "reviews", declared=False), read_table(spark, data_dir, "item_meta", declared=False))
+    return read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "item_meta")
+
+
 def run_preparation(spark: SparkSession, reviews: DataFrame, item_meta: DataFrame, out_dir: str,
                     min_user: int = MIN_USER, min_item: int = MIN_ITEM, normalize: bool = True) -> PreparedTables:
     """Run the whole preparation and write every stage under ``out_dir``.
@@ -118,9 +135,7 @@ def run_preparation(spark: SparkSession, reviews: DataFrame, item_meta: DataFram
         "catalog_items": catalog.count(),
     })
     counts = write(spark.createDataFrame(list(sizes.items()), "stage string, n bigint"), "reports/stage_counts")
-    rounds = spark.createDataFrame(
-        [(i + 1, r) for i, r in enumerate(core.removed_per_round())], "round int, rows_removed bigint")
-    rounds.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/reports/core_rounds")
+    reported_core(spark, core, f"{out_dir}/reports")
     dictionary = P.dictionary_table(users, items)
     return PreparedTables(out_dir, processed, pcatalog, dictionary, matrix, counts, interim, catalog)
 
@@ -147,15 +162,11 @@ def prepared_tables(spark: SparkSession, data_dir: str) -> PreparedTables:
     marker = f"{out}/reports/stage_counts/_SUCCESS"
     if _exists(spark, marker):
         return load_prepared(spark, out)
-    return run_preparation(spark, read_table(spark, data_dir, "reviews"),
-                           read_table(spark, data_dir, "item_meta"), out)
+    return run_preparation(spark, *checked_inputs(spark, data_dir), out)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, path)
 
 
 # ---------------------------------------------------------------- queries
@@ -164,13 +175,13 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full preparation job, replacing the stage tables that later jobs
     read; return the processed interactions."""
     out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
-    return run_preparation(spark, read_table(spark, data_dir, "reviews"),
-                           read_table(spark, data_dir, "item_meta"), out).interactions
+    return run_preparation(spark, *checked_inputs(spark, data_dir), out).interactions
 
 
 def read_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw reviews in the interaction shape (catalog read alongside with its key renamed)."""
-    read_catalog(read_table(spark, data_dir, "item_meta"))
+    """Raw reviews in the interaction shape; the catalog with its key renamed goes to the job's ``catalog`` table."""
+    read_catalog(read_table(spark, data_dir, "item_meta")).write.mode("overwrite").parquet(
+        f"{job_dir(spark, 'read_tables', data_dir)}/catalog")
     return read_interactions(read_table(spark, data_dir, "reviews"))
 
 
@@ -182,13 +193,19 @@ def validate_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete reviews: user, item and a real rating present."""
-    P.drop_missing_catalog(read_catalog(read_table(spark, data_dir, "item_meta")))
+    """Complete reviews: user, item and a real rating present. Complete catalog rows go to the job's ``catalog`` table."""
+    P.drop_missing_catalog(read_catalog(read_table(spark, data_dir, "item_meta"))).write.mode("overwrite").parquet(
+        f"{job_dir(spark, 'drop_missing', data_dir)}/catalog")
     return _complete(spark, data_dir)
 
 
 def dedupe_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_interactions(spark, data_dir)
+    """One review per user and item; the number of reviews removed goes to the job's ``removed`` table."""
+    out = job_dir(spark, "dedupe_interactions", data_dir)
+    P.dedupe_interactions(_complete(spark, data_dir), with_counts=True).write.mode("overwrite").parquet(f"{out}/interactions")
+    rows = spark.read.parquet(f"{out}/interactions")
+    rows.agg(F.coalesce(F.sum(F.col("n_reviews") - 1), F.lit(0)).alias("duplicates_removed")).write.mode("overwrite").parquet(f"{out}/removed")
+    return rows.drop("n_reviews")
 
 
 def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +217,8 @@ def min_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    return core_of(spark, data_dir).core
+    """The core; rows removed per round go to the job's ``core_rounds`` table."""
+    return reported_core(spark, core_of(spark, data_dir), job_dir(spark, "k_core", data_dir))
 
 
 def restrict_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,8 +238,13 @@ def combine_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    users, items = P.id_dictionary(core_of(spark, data_dir).core)
-    return P.dictionary_table(users, items)
+    """Both dictionaries, written as the job's ``users`` and ``items`` tables and read back."""
+    out = job_dir(spark, "id_dictionary", data_dir)
+    tables = []
+    for name, table in zip(("users", "items"), P.id_dictionary(core_of(spark, data_dir).core)):
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        tables.append(spark.read.parquet(f"{out}/{name}"))
+    return P.dictionary_table(*tables)
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,13 +263,9 @@ def processed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the preparation twice into the same folder; the second run replaces
-    the first, and the processed interactions are returned read back."""
-    from ..session import fresh_dir
-    out = fresh_dir(spark, "stages")
-    reviews, meta = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "item_meta")
-    run_preparation(spark, reviews, meta, out)
-    return run_preparation(spark, reviews, meta, out).interactions
+    """Write every stage to the job's own folder, where a rerun replaces the earlier
+    tables, and return the processed interactions read back."""
+    return run_preparation(spark, *checked_inputs(spark, data_dir), job_dir(spark, "stages", data_dir)).interactions
 
 
 def feature_tables_io(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ fresh temporary folder, so that tests and laptops work out of the box.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -103,7 +102,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, inputs: list[str] | No
     paths), the folder also depends on those files' sizes and modification
     times, so derived tables are rebuilt when their inputs change.
     """
-    key = os.path.abspath(data_dir)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    key = str(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString())
     if inputs:
         key += "|" + input_fingerprint(spark, inputs)
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
@@ -115,6 +115,12 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 

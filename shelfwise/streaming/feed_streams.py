@@ -1,10 +1,10 @@
 """Structured Streaming jobs over the review change feed.
 
-``ingest`` reads the feed as a stream under its declared schema, drops repeated
-deliveries with watermark-bounded state, and appends valid rows and quarantined
-rows (with their reason) to two file-sink tables. File sinks commit through
-their own log, so a stopped and restarted ingest neither loses nor doubles a
-row. The downstream monitors read the ingested tables as streams:
+``ingest`` reads the feed as a stream under its declared schema and writes valid
+rows and quarantined rows (with their reason) to two tables. Deliveries that an
+earlier batch wrote are dropped however late they repeat, and a row is kept
+however late it arrives. Every batch writes under its own number, so a stopped
+and restarted ingest neither loses nor doubles a row. The downstream monitors read the ingested tables as streams:
 
 * ``item_popularity``: daily counts per item by event time, with a 14-day
   lateness bound on the state.
@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.feed import with_reason
+from ..session import cut_lineage, path_exists
 from ..sources.tables import REVIEW_FEED_SCHEMA
 
-# Repeated deliveries carry the arrival time of their first delivery; state for
-# a feed_seq is kept this long past the newest arrival.
-DEDUPE_WATERMARK = "2 days"
 LATENESS_DAYS = 14
 
 
@@ -58,32 +56,40 @@ def _run(query) -> None:
 def ingest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Ingest every file available under ``source`` into ``out_dir/reviews`` and
     ``out_dir/quarantine``; resumes from ``out_dir/_checkpoints``."""
-    checked = with_reason(
-        feed_stream(spark, source, max_files_per_trigger)
-        .withWatermark("arrived_at", DEDUPE_WATERMARK)
-        .dropDuplicatesWithinWatermark(["feed_seq"]))
-    valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    bad = checked.filter(F.col("reason").isNotNull())
-    queries = [
-        valid.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/reviews").trigger(availableNow=True)
-        .start(f"{out_dir}/reviews"),
-        bad.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine").trigger(availableNow=True)
-        .start(f"{out_dir}/quarantine"),
-    ]
-    for q in queries:
-        _run(q)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        own = f"/batch_id={batch_id}/"
+        new = batch.dropDuplicates(["feed_seq"])
+        for table in ("reviews", "quarantine"):
+            if path_exists(spark, f"{out_dir}/{table}"):
+                # A batch that runs again after a stop replaces its own rows, so these do not count as written.
+                written = _written(spark, out_dir, table).filter(~F.col("_metadata.file_path").contains(own))
+                new = new.join(written.select("feed_seq"), new["feed_seq"].eqNullSafe(written["feed_seq"]), "left_anti")
+        checked = cut_lineage(with_reason(new))
+        checked.filter("reason IS NULL").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/reviews{own}")
+        checked.filter("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out_dir}/quarantine{own}")
+
+    _run(feed_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/ingest").trigger(availableNow=True).start())
+
+
+def _schema(table: str) -> T.StructType:
+    reason = [T.StructField("reason", T.StringType())] if table == "quarantine" else []
+    return T.StructType(REVIEW_FEED_SCHEMA.fields + reason)
+
+
+def _written(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(_schema(table)).option("recursiveFileLookup", "true").parquet(f"{out_dir}/{table}")
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(REVIEW_FEED_SCHEMA).parquet(f"{out_dir}/reviews")
+    """All valid rows so far; none before the first batch."""
+    if not path_exists(spark, f"{out_dir}/reviews"):
+        return spark.createDataFrame([], REVIEW_FEED_SCHEMA)
+    return _written(spark, out_dir, "reviews")
 
 
 def _ingested_stream(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    schema = REVIEW_FEED_SCHEMA if table == "reviews" else T.StructType(
-        REVIEW_FEED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-    return spark.readStream.schema(schema).parquet(f"{out_dir}/{table}")
+    return spark.readStream.schema(_schema(table)).option("recursiveFileLookup", "true").parquet(f"{out_dir}/{table}")
 
 
 def _log_updates(updates: DataFrame, log_dir: str, checkpoint: str) -> None:
@@ -96,10 +102,9 @@ def _log_updates(updates: DataFrame, log_dir: str, checkpoint: str) -> None:
 
 def latest(spark: SparkSession, log_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The current value of each key: its row from the latest batch that updated it."""
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    if not path_exists(spark, log_dir):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(log_dir)
     cols = [c.split()[0] for c in schema.split(", ")]
     values = [c for c in cols if c not in keys]
     return log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("_v")).select(
@@ -161,9 +166,8 @@ def new_user_activity(spark: SparkSession, out_dir: str, known_users: DataFrame)
 
     _run(firsts.writeStream.outputMode("append").foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/new_user_activity").trigger(availableNow=True).start())
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    if not path_exists(spark, log_dir):
         return spark.createDataFrame([], "user_id string, n_items bigint, first_arrived_at timestamp")
+    log = spark.read.parquet(log_dir)
     return log.groupBy("user_id").agg(F.countDistinct("parent_asin").alias("n_items"),
                                       F.min("arrived_at").alias("first_arrived_at"))
