@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +28,10 @@ from pyspark.sql import DataFrame
 from .common import Remembered
 
 # Arcs kept in the table before it is started anew.
-MOST_ARCS = 1_000_000
+MOST_ARCS = 300_000
+
+# Words remembered in each of two generations.
+WORDS_KEPT = 300_000
 
 
 # Beyond these characters, which are letters or not in every version of Unicode,
@@ -63,7 +66,7 @@ class MergeAutomaton:
             pair = tokens[a], tokens[b]
             self.rank[pair] = rank
             self.made.setdefault(tokens[a + b], (rank, *pair))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}  # by state and token in one number, which takes less memory
         # A merge whose arc was gone before its turn adds no gadget: its token never arises.
         for a, b in merges:
             if not self._compile(tokens[a], tokens[b], self.rank[tokens[a], tokens[b]]):
@@ -71,7 +74,7 @@ class MergeAutomaton:
 
     def arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``, from the table."""
-        key = state, token
+        key = state << 32 | token
         found = self.arcs.get(key)
         if found is None:
             if len(self.arcs) >= MOST_ARCS:
@@ -149,14 +152,19 @@ class WordTokenizer:
             spec = json.load(source)
         model, added = spec["model"], spec["added_tokens"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.automaton = MergeAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._automaton = lambda: MergeAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self.labels = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in added}
         self.added = {t["content"]: (t["id"],) for t in added}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
         self.rules = Tokenizer.from_file(tokenizer_file)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.words = Remembered(self._encode_words)
+        self.words = Remembered(self._encode_words, WORDS_KEPT)
+
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """Compiled when first needed, so that workers that only decode do without it."""
+        return self._automaton()
 
     def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         return [self.added[w] if w in self.added else
