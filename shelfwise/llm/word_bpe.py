@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -153,7 +154,8 @@ class WordTokenizer:
         model, added = spec["model"], spec["added_tokens"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self._automaton = lambda: MergeAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self.labels = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in added}
+        labels = {i: t for t, i in model["vocab"].items()} | {t["id"]: t["content"] for t in added}
+        self.labels = pa.array([labels.get(i) for i in range(max(labels) + 1)])
         self.added = {t["content"]: (t["id"],) for t in added}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
         self.rules = Tokenizer.from_file(tokenizer_file)
@@ -188,9 +190,11 @@ class WordTokenizer:
         """Ids of each text; none for null."""
         return [list(chain.from_iterable(ids)) for ids in self.words.of([self.split(t) for t in texts])]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """Labels of ``ids`` with a space between them, as the file names no other decoder."""
-        return " ".join(map(self.labels.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The labels of each list of ids with a space between them, as the file names no other decoder."""
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()]).astype(np.int32)
+        labels = pc.take(self.labels, ids.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), labels), " ")
 
 
 @lru_cache(maxsize=2)
@@ -237,8 +241,7 @@ def decode_words(df: DataFrame, tokenizer_file: str, ids_col: str = "token_ids",
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 some = batch.slice(start, 512)
-                texts = [tokenizer.decode(ids or ()) for ids in some.column(at).to_pylist()]
-                yield _with_column(some, text_col, pa.array(texts, pa.string()))
+                yield _with_column(some, text_col, tokenizer.decode(some.column(at)))
 
     at = df.columns.index(ids_col)
     return df.mapInArrow(run, _schema(df, text_col, "string"))
