@@ -57,6 +57,13 @@ def _descending_key(col: str) -> list[Column]:
     return [c.isNull().cast("int"), F.when(c.isNull(), 1).when(F.isnan(c), 0).otherwise(1), -c]
 
 
+def preference_keys(catalog: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> list[Column]:
+    """Sort keys, all ascending, that put the preferred crawl of an item first."""
+    rn = F.col("rating_number")
+    return [rn.isNull().cast("int"), -rn, F.col("title"), *_descending_key("average_rating"), *_descending_key("price"),
+            combine_fields([flatten_field(catalog, f) for f in text_fields])]
+
+
 def dedupe_catalog(catalog: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """One row per item: the crawl with the most ratings.
 
@@ -67,13 +74,9 @@ def dedupe_catalog(catalog: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS)
     map-side partial aggregation however many copies one item has.
     """
     clean = drop_missing_catalog(catalog)
-    text = combine_fields([flatten_field(clean, f) for f in text_fields])
     keep = [c for c in ("title", "rating_number", "average_rating", "price", "categories", "description", "brand")
             if c in clean.columns]
-    rn = F.col("rating_number")
-    sort_keys = [rn.isNull().cast("int"), -rn, F.col("title"),
-                 *_descending_key("average_rating"), *_descending_key("price"), text]
-    fields = [k.alias(f"_k{i}") for i, k in enumerate(sort_keys)] + [F.col(c).alias(c) for c in keep]
+    fields = [k.alias(f"_k{i}") for i, k in enumerate(preference_keys(clean, text_fields))] + [F.col(c).alias(c) for c in keep]
     picked = clean.groupBy("item_id").agg(F.min(F.struct(*fields)).alias("_p"))
     return picked.select("item_id", *[F.col(f"_p.{c}").alias(c) for c in keep])
 

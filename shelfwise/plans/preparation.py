@@ -155,14 +155,33 @@ def preparation_inputs(data_dir: str) -> list[str]:
     return [table_path(data_dir, "reviews"), table_path(data_dir, "item_meta")]
 
 
+def _complete_runs(spark: SparkSession, out: str) -> int:
+    """How many preparations under ``out`` ran to their end."""
+    if not path_exists(spark, f"{out}/complete/_SUCCESS"):
+        return 0
+    return spark.read.parquet(f"{out}/complete").agg(F.max("run")).first()[0]
+
+
+def _run_folder(out: str, run: int) -> str:
+    return f"{out}/{'even' if run % 2 == 0 else 'odd'}"
+
+
+def renew_prepared_tables(spark: SparkSession, data_dir: str) -> PreparedTables:
+    """Prepare ``data_dir`` anew. Runs take turns between two folders, and readers
+    change over when a run is complete, so a stopped one leaves the last tables whole."""
+    out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
+    run = _complete_runs(spark, out) + 1
+    tables = run_preparation(spark, *checked_inputs(spark, data_dir), _run_folder(out, run))
+    spark.createDataFrame([(run,)], "run int").coalesce(1).write.mode("append").parquet(f"{out}/complete")
+    return tables
+
+
 def prepared_tables(spark: SparkSession, data_dir: str) -> PreparedTables:
-    """The prepared tables for ``data_dir``: read back if this session already
-    prepared them, otherwise prepared now."""
+    """The prepared tables for ``data_dir``: those of the last complete run over the
+    same files, otherwise prepared now."""
     out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
-    marker = f"{out}/reports/stage_counts/_SUCCESS"
-    if _exists(spark, marker):
-        return load_prepared(spark, out)
-    return run_preparation(spark, *checked_inputs(spark, data_dir), out)
+    run = _complete_runs(spark, out)
+    return load_prepared(spark, _run_folder(out, run)) if run else renew_prepared_tables(spark, data_dir)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -174,8 +193,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full preparation job, replacing the stage tables that later jobs
     read; return the processed interactions."""
-    out = job_dir(spark, "prepare", data_dir, preparation_inputs(data_dir))
-    return run_preparation(spark, *checked_inputs(spark, data_dir), out).interactions
+    return renew_prepared_tables(spark, data_dir).interactions
 
 
 def read_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ import os
 
 import duckdb
 
-TABLES = ("reviews", "item_meta", "review_feed", "requests", "item_vectors", "user_vectors", "stop_words")
+TABLES = ("reviews", "item_meta", "review_feed", "requests", "item_vectors", "user_vectors", "stop_words",
+          "serving_versions", "serving_ids")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
