@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,26 +93,29 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from block()
 
 
-def best_container(page: str) -> str | None:
-    """Path of the container with most running text; a container gets half of what its child holds."""
+def _best_path(blocks: Iterable[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
     scores: Counter = Counter()
-    for path, text, link_chars in text_blocks(page):
+    for path, text, link_chars in blocks:
         share = float(max(0, len(text) - 2 * link_chars))
         for depth in range(len(path), 0, -1):
             scores[path[:depth]] += share
             share /= 2
-    return ">".join(max(scores, key=lambda p: (scores[p], p))) if scores else None
+    return max(scores, key=lambda p: (scores[p], p)) if scores else ()
+
+
+def best_container(page: str) -> str | None:
+    """Path of the container with most running text; a container gets half of what its child holds."""
+    return ">".join(_best_path(text_blocks(page))) or None
 
 
 def main_text(page: str | None, path: str | None = None) -> str:
     """Blocks within ``path``, two line feeds apart; within the page's own best container if it lacks the path."""
     blocks = list(text_blocks(page or ""))
-    for chosen in (path, best_container(page or "")):
-        inside = tuple(chosen.split(">")) if chosen else ()
-        found = [text for own, text, _ in blocks if own[:len(inside)] == inside]
-        if found and chosen:
-            return "\n\n".join(found)
-    return "\n\n".join(text for _, text, _ in blocks)
+
+    def within(container: tuple[str, ...]) -> list[str]:
+        return [text for own, text, _ in blocks if own[:len(container)] == container]
+
+    return "\n\n".join((path and within(tuple(path.split(">")))) or within(_best_path(blocks)))
 
 
 def extract_pages(df: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
