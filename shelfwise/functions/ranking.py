@@ -82,7 +82,7 @@ def global_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn(index_col, (F.col("_off") + local).cast("int"))
+        .withColumn(index_col, F.col("_off") + local)
         .drop("_pid", "_mid", "_off")
     )
 

@@ -44,8 +44,7 @@ def tokens(text: Column, stop_words: Sequence[str]) -> Column:
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
     if not stop_words:
         return found
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(found, lambda t: ~F.array_contains(stops, t))
+    return F.filter(found, lambda t: ~t.isin(sorted(set(stop_words))))
 
 
 def word_ngrams(toks: Column, longest: int) -> Column:

@@ -17,8 +17,8 @@ from ..functions.ranking import global_index
 from ..functions.text import tokens, word_ngrams
 from .blocks import Scorer, blocked_top_k
 
-# Largest stop-word list that is inlined into the token expression.
-MAX_STOP_WORDS = 100_000
+# Largest stop-word list that is inlined into the token expression; longer ones are joined.
+INLINE_STOP_WORDS = 10_000
 
 
 @dataclass
@@ -31,17 +31,25 @@ class TextSettings:
     ngram_max: int = 2
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The stop words as a list, after checking that the list is small."""
-    n = stop_words.count()
-    if n > MAX_STOP_WORDS:
-        raise ValueError(f"stop-word list has {n} entries; at most {MAX_STOP_WORDS} are supported")
-    return [r[0] for r in stop_words.select("word").where(F.col("word").isNotNull()).collect()]
+def stop_word_list(stop_words: DataFrame) -> list[str] | DataFrame:
+    """The distinct stop words: a list if it is short enough to inline, else a table ``(word)``."""
+    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+    some = words.limit(INLINE_STOP_WORDS + 1).collect()
+    return [r[0] for r in some] if len(some) <= INLINE_STOP_WORDS else words
 
 
-def tokenize(texts: DataFrame, stop_words: Sequence[str], text_col: str = "combined_text") -> DataFrame:
-    """``(item_id, tokens)``: lower-case word tokens in order, stop words removed."""
-    return texts.select("item_id", tokens(F.col(text_col), stop_words).alias("tokens"))
+def tokenize(texts: DataFrame, stop_words: Sequence[str] | DataFrame, text_col: str = "combined_text") -> DataFrame:
+    """``(item_id, tokens)``: lower-case word tokens in order, stop words removed.
+
+    ``texts`` has one row per item. Stop words given as a table are removed by a join.
+    """
+    if not isinstance(stop_words, DataFrame):
+        return texts.select("item_id", tokens(F.col(text_col), stop_words).alias("tokens"))
+    placed = texts.select("item_id", F.posexplode_outer(tokens(F.col(text_col), [])).alias("at", "word"))
+    kept = placed.join(stop_words, "word", "left_anti").groupBy("item_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("at", "word")))).alias("_kept"))
+    return texts.select("item_id").join(kept, "item_id", "left").select(
+        "item_id", F.coalesce("_kept.word", F.array().cast("array<string>")).alias("tokens"))
 
 
 def term_counts(tokenized: DataFrame, ngram_max: int = 2) -> DataFrame:
@@ -75,7 +83,7 @@ def vocabulary(counts: DataFrame, n_docs: int, settings: TextSettings = TextSett
     else:
         indexed = global_index(terms, ["term"], "term_idx")
     vocab = indexed.select(
-        "term", "term_idx", F.col("df").cast("long").alias("df"), F.col("cf").cast("long").alias("cf"),
+        "term", F.col("term_idx").cast("int").alias("term_idx"), F.col("df").cast("long").alias("df"), F.col("cf").cast("long").alias("cf"),
         (F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
     )
     if vocab.limit(1).count() == 0:
@@ -102,7 +110,7 @@ class ContentModel:
     n_docs: int
 
 
-def fit_content_model(catalog: DataFrame, stop_words: Sequence[str],
+def fit_content_model(catalog: DataFrame, stop_words: Sequence[str] | DataFrame,
                       settings: TextSettings = TextSettings()) -> ContentModel:
     """Fit on ``catalog`` (``item_id, combined_text``): one document per row,
     empty texts included in N."""

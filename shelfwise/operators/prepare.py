@@ -157,7 +157,7 @@ def first_appearance_index(core: DataFrame, id_col: str, other_col: str) -> Data
     row, ties by the id itself. Returns ``(id, idx)``."""
     firsts = core.groupBy(id_col).agg(F.min(F.struct("ts", other_col)).alias("_f")).select(
         F.col(id_col).alias("id"), F.col("_f.ts").alias("_ts"), F.col(f"_f.{other_col}").alias("_other"))
-    return global_index(firsts, ["_ts", "_other", "id"], "idx").select("id", "idx")
+    return global_index(firsts, ["_ts", "_other", "id"], "idx").select("id", F.col("idx").cast("int").alias("idx"))
 
 
 def id_dictionary(core: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -108,6 +108,11 @@ def blend_model(spark: SparkSession, data_dir: str) -> tuple[B.BlendParams, Data
     path = job_dir(spark, "blend_model", data_dir, blend_inputs(data_dir))
     if not _exists(spark, f"{path}/params/_SUCCESS"):
         fit_blend(spark, data_dir, path)
+    return load_blend(spark, path)
+
+
+def load_blend(spark: SparkSession, path: str) -> tuple[B.BlendParams, DataFrame]:
+    """The blend parameters and popular list stored under ``path``."""
     p = load_blend_params(spark, path)
     return B.BlendParams(p["alpha"], p["cf_min"], p["cf_max"], p["cb_min"], p["cb_max"]), load_popular(spark, path)
 

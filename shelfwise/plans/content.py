@@ -18,7 +18,7 @@ from .preparation import CATALOG_CTES_SQL, PREPARED_CTES_SQL, _exists, cleaned_c
 from ..operators.prepare import flatten_catalog
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
     return C.stop_word_list(read_table(spark, data_dir, "stop_words"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate as E
 from ..operators import factors as M
 from ..operators.blocks import blocked_auc
+from ..operators.warp import WarpSettings, train_warp
 from ..session import fresh_dir
 from ..sources.tables import read_table
 from .content import requested_ids
@@ -34,10 +35,9 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared_tables(spark, data_dir).catalog.select("item_id", "title")
 
 
-def with_titles(df: DataFrame, spark: SparkSession, data_dir: str, id_col: str = "item_id") -> DataFrame:
-    """Attach the processed-catalog title by exact id; '' when the item has none."""
-    t = titles(spark, data_dir).withColumnRenamed("item_id", id_col)
-    return df.join(t, id_col, "left").withColumn("title", F.coalesce("title", F.lit("")))
+def with_titles(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach the title of ``catalog (item_id, title)`` by exact id; '' when the item has none."""
+    return df.join(catalog, "item_id", "left").withColumn("title", F.coalesce("title", F.lit("")))
 
 
 def save_factor_model(model: M.FactorModel | None, path: str) -> None:
@@ -66,12 +66,12 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = prepared_tables(spark, data_dir).interactions.select("user_id", "item_id")
     top = M.recommend(requested_users(spark, data_dir), stored_model(spark, data_dir), seen, K)
-    return with_titles(top, spark, data_dir).select("user_id", "rank", "item_id", "title", "score")
+    return with_titles(top, titles(spark, data_dir)).select("user_id", "rank", "item_id", "title", "score")
 
 
 def factor_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     top = M.similar(requested_ids(spark, data_dir, "item_cf"), stored_model(spark, data_dir).items, "item_id", K)
-    return with_titles(top, spark, data_dir).select("query_id", "rank", "item_id", "title", "score")
+    return with_titles(top, titles(spark, data_dir)).select("query_id", "rank", "item_id", "title", "score")
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def normalize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     items = stored_model(spark, data_dir).items.select("item_id")
-    return with_titles(items, spark, data_dir).select("item_id", "title")
+    return with_titles(items, titles(spark, data_dir)).select("item_id", "title")
 
 
 # ---------------------------------------------------------------- evaluation against held-out truth
@@ -223,12 +223,17 @@ def train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_ranking_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors and item biases under the WARP ranking loss: 64 factors, learning
     rate 0.05, 20 epochs, up to 10 sampled negatives per positive."""
-    from ..operators.warp import WarpSettings, train_warp
-    model = train_warp(prepared_tables(spark, data_dir).interactions, WarpSettings(seed=SEED))
-    return M.model_table(model)
+    return M.model_table(fit_factors(prepared_tables(spark, data_dir).interactions, "ranking"))
 
 
-def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_factors(prepared: DataFrame, loss: str = "squares") -> M.FactorModel:
+    """Factors under the squared loss of implicit ALS or the ``ranking`` loss (WARP)."""
+    if loss not in ("squares", "ranking"):
+        raise ValueError(f"unknown loss {loss!r}: use 'squares' or 'ranking'")
+    return M.train_als(prepared, seed=SEED) if loss == "squares" else train_warp(prepared, WarpSettings(seed=SEED))
+
+
+def train_factor_model(spark: SparkSession, data_dir: str, loss: str = "squares") -> DataFrame:
     """Split 80/20 for the reported metrics, fit on all rows, store both tables.
 
     The metrics of the model fitted on the train split (precision and recall at
@@ -241,10 +246,10 @@ def train_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     split = spark.read.parquet(f"{path}/split")
     train_rows = prepared.join(split.filter(F.col("split") == "train").select("user_id", "item_id"),
                                ["user_id", "item_id"])
-    trial = M.train_als(train_rows, seed=SEED)
+    trial = fit_factors(train_rows, loss)
     report = split_precision_recall(split, trial).join(split_auc(split, trial).drop("n_users"), "split")
     report.write.mode("overwrite").parquet(f"{path}/report")
-    save_factor_model(M.train_als(prepared, seed=SEED), path)
+    save_factor_model(fit_factors(prepared, loss), path)
     return M.model_table(load_factor_model(spark, path))
 
 

@@ -126,3 +126,18 @@ def test_unfitted_models_are_not_saved(spark):
         with pytest.raises(ValueError, match="not been fitted"):
             save(model, os.path.join(out, "model"))
     assert os.listdir(out) == []
+
+
+def test_many_stop_words_are_joined(spark, monkeypatch):
+    from shelfwise.operators import content as C
+
+    texts = spark.createDataFrame([("a", "the red the blue pen"), ("b", "the the"), ("c", None), ("d", "")],
+                                  "item_id string, combined_text string")
+    words = spark.createDataFrame([("the",), ("blue",), ("the",), (None,)], "word string")
+    short = C.stop_word_list(words)
+    assert sorted(short) == ["blue", "the"]
+    monkeypatch.setattr(C, "INLINE_STOP_WORDS", 1)
+    long = C.stop_word_list(words)
+    expected = [("a", ["red", "pen"]), ("b", []), ("c", []), ("d", [])]
+    assert sorted((r.item_id, r.tokens) for r in C.tokenize(texts, short).collect()) == expected
+    assert sorted((r.item_id, r.tokens) for r in C.tokenize(texts, long).collect()) == expected

@@ -104,3 +104,13 @@ def test_hashed_neighbours_recall(spark, data_root):
     assert recall >= 0.9, recall
     assert all(len(a.get(q, ())) == 10 for q in e)
     assert all(q not in s for q, s in a.items())
+
+
+def test_ranking_factors_cover_ids_without_a_positive(spark):
+    from shelfwise.operators.warp import WarpSettings, train_warp
+
+    rows = spark.createDataFrame([("u1", "i1", 1.0), ("u1", "i2", 0.0), ("u2", "i2", 1.0), ("u3", "i3", 0.0)],
+                                 "user_id string, item_id string, rating_normalized double")
+    model = train_warp(rows, WarpSettings(rank=4, epochs=1))
+    assert sorted(r.user_id for r in model.users.collect()) == ["u1", "u2", "u3"]
+    assert sorted((r.item_id, len(r.features)) for r in model.items.collect()) == [("i1", 4), ("i2", 4), ("i3", 4)]
