@@ -3,13 +3,15 @@
 A stretch of ``K`` characters is chosen if the smallest hash of the ``S``-character
 strings inside it lies at its beginning or end. That depends on the stretch
 alone, so equal passages give equal anchors whatever stands around them, and at
-least one anchor begins in any ``K - S`` characters. Two fingerprints are
-compared by the longest run of anchors that both hold in the same order.
+least one anchor begins in any ``K - S`` characters. A fingerprint also covers
+the stretches that reach over the text's ends, so that texts too short to share
+a whole stretch still share the anchors of a common beginning or end. Two
+fingerprints are compared by the longest run of anchors that both hold in the
+same order.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-K = 40
-S = 9
+K = 12
+S = 4
+
+# Anchors of one text that are compared at once with all of the other.
+BLOCK_ANCHORS = 1 << 13
 
 _ODD = 0x9E3779B97F4A7C15
 
@@ -40,14 +45,19 @@ def _strings(codes: np.ndarray, size: int) -> np.ndarray:
     return whole[:-1] * np.uint64(_ODD) + codes[size - 1:] if size % 2 else whole
 
 
-def syncmers(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
+def syncmers(text: str, k: int = K, s: int = S, beyond: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Places and 32-bit hashes of the closed syncmers of ``text``.
 
-    A text shorter than ``k`` has one anchor, its whole; an empty one has none.
+    Stretches may reach ``beyond`` characters over either end. What lies there
+    has the smallest hash, so that stretches with ``s`` of it are all chosen. A
+    text shorter than ``k`` has else one anchor, its whole; an empty one has none.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
     if not len(codes):
         return np.empty(0, np.int64), np.empty(0, np.uint32)
+    if beyond:
+        edge = np.zeros(beyond, np.uint64)
+        codes = np.concatenate([edge, codes, edge])
     if len(codes) < k:
         return np.zeros(1, np.int64), (_spread(_strings(codes, len(codes))) >> np.uint64(32)).astype(np.uint32)
     inner = _spread(_strings(codes, s))
@@ -59,37 +69,57 @@ def syncmers(text: str, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]
     at = np.flatnonzero((inner[:len(low)] == low) | (inner[window - 1:] == low))
     if not len(at):
         at = np.zeros(1, np.int64)
-    return at, (_spread(_strings(codes, k)[at]) >> np.uint64(32)).astype(np.uint32)
+    return at - beyond, (_spread(_strings(codes, k)[at]) >> np.uint64(32)).astype(np.uint32)
 
 
 def fingerprint(text: str) -> str:
     """The anchors' hashes in text order, eight hexadecimal digits each."""
-    return syncmers(text)[1].astype(">u4").tobytes().hex()
+    return syncmers(text, beyond=K - 1)[1].astype(">u4").tobytes().hex()
 
 
-def likeness(one: str, other: str) -> float:
-    """Share of the anchors (0 to 1) in the longest sequence common to both in order.
+def _common(one: list[int], other: list[int]) -> int:
+    """Length of the longest sequence that both lists hold in order.
 
-    Repeated anchors are matched first with first, second with second and so on.
+    Works on a column of the usual table at a time, one bit for each entry of a
+    block of ``other``; carries take the result from block to block.
     """
+    carries, length = [0] * len(one), 0
+    for start in range(0, len(other), BLOCK_ANCHORS):
+        block = other[start:start + BLOCK_ANCHORS]
+        places: dict[int, int] = {}
+        for i, anchor in enumerate(block):
+            places[anchor] = places.get(anchor, 0) | 1 << i
+        free = full = (1 << len(block)) - 1
+        for i, anchor in enumerate(one):
+            met = free & places.get(anchor, 0)
+            moved = free + met + carries[i]
+            carries[i] = moved >> len(block)
+            free = (moved | (free - met)) & full
+        length += len(block) - free.bit_count()
+    return length
+
+
+def _same(one: np.ndarray, other: np.ndarray) -> int:
+    """How many entries are equal before the first that differs."""
+    size = min(len(one), len(other))
+    differ = one[:size] != other[:size]
+    return int(differ.argmax()) if differ.any() else size
+
+
+def likeness(one: str, other: str) -> float:
+    """Share of the anchors (0 to 1) in the longest sequence common to both in order."""
     if one == other:
         return 1.0
-    places: dict[tuple[str, int], int] = {}
-    seen: dict[str, int] = {}
-    for i in range(0, len(other), 8):
-        anchor = other[i:i + 8]
-        seen[anchor] = n = seen.get(anchor, 0) + 1
-        places[anchor, n] = i
-    tops: list[int] = []
-    seen = {}
-    for i in range(0, len(one), 8):
-        anchor = one[i:i + 8]
-        seen[anchor] = n = seen.get(anchor, 0) + 1
-        place = places.get((anchor, n))
-        if place is not None:
-            at = bisect_left(tops, place)
-            tops[at:at + 1] = [place]
-    return 16 * len(tops) / (len(one) + len(other))
+    a, b = (np.frombuffer(bytes.fromhex(x), ">u4").astype(np.uint32) for x in (one, other))
+    total = len(a) + len(b)
+    # Equal beginnings and ends belong to a longest sequence; anchors of one text alone to none.
+    first = _same(a, b)
+    a, b = a[first:], b[first:]
+    last = _same(a[::-1], b[::-1])
+    rest, others = a[:len(a) - last].tolist(), b[:len(b) - last].tolist()
+    both = set(rest).intersection(others)
+    middle = _common([x for x in rest if x in both], [x for x in others if x in both]) if both else 0
+    return 2 * (first + last + middle) / total
 
 
 def with_next(df: DataFrame, compute: Callable[[str, str], dict], fields: str, id_col: str = "doc_id",

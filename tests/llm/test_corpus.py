@@ -221,6 +221,39 @@ def test_anchors_depend_on_their_passage_alone():
     assert likeness(fingerprint(passage), fingerprint(passage + passage[:len(passage) // 2])) > 0.7
 
 
+def test_edited_texts_stay_alike():
+    random = np.random.default_rng(13)
+    for size in (2, 5, 10, 20, 21, 23, 30, 40, 60, 78, 80, 200):
+        for _ in range(20):
+            text, following = (" ".join(words(random, 40, letters))[:size] for letters in ("abcdefghij", "klmnopqrst"))
+            half = size // 2
+            marks = fingerprint(text)
+            for edited in (text[:size - half] + following[:half], following[:half] + text[half:]):
+                assert likeness(marks, fingerprint(edited)) > (0.25 if size >= 20 else 0)
+            assert likeness(marks, fingerprint(following.replace(" ", "-"))) == 0
+    for known in (words(random, 2000), words(random, 20)):  # few and many repeated anchors
+        text = [str(w) for w in random.choice(known, 2000)]
+        changed = ["other" if i % 6 == 3 else w for i, w in enumerate(text)]
+        assert 0.4 < likeness(fingerprint(" ".join(text)), fingerprint(" ".join(changed))) < 0.9
+    text = " ".join(text)
+    changed = "".join("#" if i % 40 == 39 else c for i, c in enumerate(text))
+    assert 0.6 < likeness(fingerprint(text), fingerprint(changed)) < 0.9
+
+
+def test_likeness_equals_the_plain_table(monkeypatch):
+    monkeypatch.setattr("shelfwise.llm.fingerprints.BLOCK_ANCHORS", 7)
+    random = np.random.default_rng(14)
+    for _ in range(100):
+        one, other = (random.integers(0, 6, random.integers(1, 40)).tolist() for _ in range(2))
+        row = [0] * (len(other) + 1)
+        for x in one:
+            above, row = row, [0]
+            for j, y in enumerate(other):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        got = likeness(*("".join(f"{x:08x}" for x in side) for side in (one, other)))
+        assert got == pytest.approx(2 * row[-1] / (len(one) + len(other)))
+
+
 def test_every_row_meets_the_next(spark):
     rows = [(i, f"text {i}", None, None) for i in range(0, 100, 3)] + [(-7, None, None, None), (None, "last", None, None), (9, "text 9", None, None)]
     docs = spark.createDataFrame(rows, DOCS)
