@@ -1,7 +1,8 @@
 """Main text of web pages by agreement within a host.
 
-Every page scores its containers by the running text they hold and votes for the
-best one's path, which names tags and classes with numbers generalised. The path
+Every page scores its containers by the running text they hold, widens the best
+one to the whole article around it and votes for that path, which names tags and
+classes with numbers generalised. The path
 with most votes in a host wins, and each of the host's pages is read again at
 that path. So a page whose own best container misleads (a long menu, a short
 article) follows its siblings; a page without the path keeps its own choice.
@@ -31,9 +32,15 @@ SKIPPED_NAMES = re.compile(
 # Elements that can hold an article.
 CONTAINERS = frozenset("body main article section div td header".split())
 
+# Containers whose whole text belongs together.
+WHOLES = frozenset(["article", "main"])
+
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table tr td th figure figcaption address hr title head html".split())
 
+# A block that ends like a sentence and is no copyright line.
+_SENTENCE = re.compile(r"(?!.*(?:©|\bcopyright\b|\ball rights reserved\b)).*[.!?…。！？][\"'”’»)\]]*\Z", re.I | re.S)
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title)\b.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)(?:>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
@@ -93,19 +100,44 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from block()
 
 
-def _best_path(blocks: Iterable[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+def _is_whole(name: str) -> bool:
+    return name.partition(".")[0] in WHOLES
+
+
+def _widened(best: tuple[str, ...], blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
+    """The container around ``best`` that holds the rest of its article, or ``best`` itself.
+
+    Within an ``article`` or ``main`` all running text belongs to it. Elsewhere a
+    parent counts while it holds running text of its own or sentences in other
+    containers than a page header. Parents that add nothing are passed over.
+    """
+    top = next((i for i, name in enumerate(best) if _is_whole(name)), None)
+    found = best
+    for depth in range(len(best) - 1, top or 0, -1):
+        around = best[:depth]
+        more = [(path, text) for path, text, link_chars in blocks
+                if path[:depth] == around and path[:len(found)] != found and len(text) > 2 * link_chars]
+        if top is not None and more or any(
+                len(path) == depth or path[depth].partition(".")[0] != "header" and _SENTENCE.match(text) for path, text in more):
+            found = around
+        elif more:
+            break
+    return found
+
+
+def _best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...]:
     scores: Counter = Counter()
     for path, text, link_chars in blocks:
         share = float(max(0, len(text) - 2 * link_chars))
         for depth in range(len(path), 0, -1):
             scores[path[:depth]] += share
             share /= 2
-    return max(scores, key=lambda p: (scores[p], p)) if scores else ()
+    return _widened(max(scores, key=lambda p: (scores[p], p)), blocks) if scores else ()
 
 
 def best_container(page: str) -> str | None:
-    """Path of the container with most running text; a container gets half of what its child holds."""
-    return ">".join(_best_path(text_blocks(page))) or None
+    """Path of the article around the container with most running text; a container gets half of what its child holds."""
+    return ">".join(_best_path(list(text_blocks(page)))) or None
 
 
 def main_text(page: str | None, path: str | None = None) -> str:

@@ -99,6 +99,27 @@ def test_article_text_without_surroundings():
     assert main_text("just text") == "just text"
 
 
+LONG = "Many words stand here. " * 40
+
+# Made-up articles whose text is spread over several containers.
+SPREAD = {
+    "section": f"<article><h1>Head</h1><p>intro</p><section><p>{LONG}</p></section></article>",
+    "divs": f"<article><div class=lead><p>intro</p></div><div class=wrap><div class=text>{LONG}</div></div><div class=end>End</div></article>",
+    "table": f"<main><h2>Head</h2><table><tr><td>{LONG}</td><td>2</td></tr></table><p>Below</p></main>",
+    "plain": f"<div class=story><h1>Head</h1><div class=lead>An intro.</div><div class=text>{LONG}</div></div>",
+}
+
+
+@pytest.mark.parametrize("kind", SPREAD)
+def test_articles_in_several_containers_stay_whole(spark, kind):
+    around = "<body><header><p>Site. Welcome.</p></header><div class=menu>Menu</div>{}<div class=low>© Site. All rights reserved.</div></body>"
+    want = {"section": ["Head", "intro", LONG], "divs": ["intro", LONG, "End"], "table": ["Head", LONG, "2", "Below"], "plain": ["Head", "An intro.", LONG]}
+    text = "\n\n".join(x.strip() for x in want[kind])
+    assert main_text(around.format(SPREAD[kind])) == text
+    rows = [(i, "http://a.example/", around.format(SPREAD[kind])) for i in range(3)]
+    assert {r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == {text}
+
+
 def test_host_outvotes_a_misleading_page(spark):
     def page(article: str, box: str) -> str:
         return f"<body><div class='box b1'><p>{box}</p></div><div class='story'><p>{article}</p></div></body>"
