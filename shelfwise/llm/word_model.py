@@ -1,10 +1,11 @@
-"""Language-model scores from a modified Kneser-Ney model of word pairs.
-
-The model interpolates pairs of words with single words, each with three
-discounts by count. Words are 48-bit hashes throughout. Spark counts pairs and
-merges them by range of hash; each range is written as sorted arrays to the
-shared folder, and scoring workers map the files into memory and look up whole
-batches of words at once, in hash order.
+"""Language-model scores from a modified Kneser-Ney model of three words.
+
+The model interpolates triples of words with pairs and single words, each with
+three discounts by count. Words are 48-bit hashes throughout. Spark counts
+triples and merges them, then the pairs and words in them, by range of hash;
+each range is written as sorted arrays to the shared folder, and scoring workers
+map the files into memory and look up whole batches of words at once, in hash
+order.
 """
 
 from __future__ import annotations
@@ -23,20 +24,22 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .common import stored
 
-# Hashes that stand for the place before a text, its end, and (in the table of
-# words only) how many pairs were seen once, twice, three and four times.
-START, END, PAIRS = 1, 2, 3
+# Hashes that stand for the two places before a text and for its end.
+START, END = 1, 2
 
 WORD_BYTES = 6
-CHUNK_PAIRS = 1 << 21
+CHUNK_WORDS = 1 << 21
 TEXT_BYTES = 1 << 21
 
 # Bytes of input for each range of hashes.
 RANGE_BYTES = 2 << 20
 
 # What is kept of a word: occurrences, distinct words before it, and distinct
-# words that followed it once, twice and more often.
-WORD_FIELDS = ("count", "before", "once", "twice", "more")
+# pairs around it, in all and by those that its next word has: one, two or more.
+# A pair has the distinct words before it; a context (a pair with a word after
+# it) its occurrences and the distinct words that followed once, twice and more
+# often; a triple its occurrences.
+FIELDS = {"words": 6, "pairs": 1, "contexts": 4, "triples": 1}
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -53,6 +56,11 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mix(_mix(before) * _GOLD + words)
 
 
+def _triple_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys in the same range as those of their contexts."""
+    return (contexts >> np.uint64(48) << np.uint64(48)) | (_pair_keys(contexts, words) >> np.uint64(16))
+
+
 def text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, the word before each, and where each text begins.
 
@@ -73,12 +81,19 @@ def text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         place[~word] = 0
         powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(int(place.max()), _GOLD)]))
         sums = np.add.reduceat(np.where(word, _LOWER[data] * powers[place], np.uint64(0)), begins)
-        words[np.arange(len(begins)) + owner] = np.maximum(_mix(sums) >> np.uint64(16), np.uint64(PAIRS + 1))
+        words[np.arange(len(begins)) + owner] = np.maximum(_mix(sums) >> np.uint64(16), np.uint64(END + 1))
     before = np.concatenate([[np.uint64(START)], words[:-1]])
     before[firsts[:-1]] = START
     return words, before, firsts[:-1]
 
 
+def _two_before(before: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The word before each word's word before."""
+    out = np.concatenate([[np.uint64(START)], before[:-1]])
+    out[firsts] = START
+    return out
+
+
 def _slices(texts: list[str | None]) -> Iterator[list[bytes]]:
     """Texts as bytes, in lists of bounded size."""
     some, size = [], 0
@@ -112,8 +127,43 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], order[first], [np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values]
 
 
-def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
-    """Write arrays behind their lengths; the file appears whole or not at all."""
+def _dealt(part: np.ndarray, ranges: int, words: list[np.ndarray], numbers: list[np.ndarray], seen: np.ndarray | None = None) -> pa.Table:
+    """A row for each range that has entries; the first row also has ``seen``."""
+    order = np.argsort((part.astype(np.uint64) << np.uint64(47)) | (words[0] >> np.uint64(1)))
+    cuts = np.searchsorted(part[order], np.arange(ranges + 1)).tolist()
+    spans = [(r, order[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    columns = {"part": pa.array([r for r, _ in spans], pa.int32())}
+    columns |= {f"w{i}": pa.array([_packed(w[at]) for _, at in spans], pa.binary()) for i, w in enumerate(words)}
+    columns |= {f"n{i}": pa.array([n[at].astype(np.uint32).tobytes() for _, at in spans], pa.binary()) for i, n in enumerate(numbers)}
+    first = b"" if seen is None else seen.astype(np.int64).tobytes()
+    return pa.table(columns | {"seen": pa.array([first if i == 0 else b"" for i in range(len(spans))], pa.binary())})
+
+
+def _dealt_schema(words: int, numbers: int) -> str:
+    return ", ".join(["part int", *(f"w{i} binary" for i in range(words)), *(f"n{i} binary" for i in range(numbers)), "seen binary"])
+
+
+def _gathered(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Words, numbers and the sum of ``seen`` (four counts of triples, then four of pairs) from the rows of one range."""
+    words = [np.concatenate([_unpacked(x) for x in table[c].to_pylist()]) for c in table.column_names if c[0] == "w"]
+    numbers = [np.concatenate([np.frombuffer(x, np.uint32) for x in table[c].to_pylist()]).astype(np.int64) for c in table.column_names if c[0] == "n"]
+    return words, numbers, sum((np.frombuffer(x, np.int64) for x in table["seen"].to_pylist() if x), np.zeros(8, np.int64))
+
+
+def _seen(n: np.ndarray) -> np.ndarray:
+    """How many entries are one, two, three and four."""
+    return np.bincount(np.minimum(n, 5), minlength=6)[1:5]
+
+
+def _save(folder: str, name: str, keys: np.ndarray, fields: list[np.ndarray]) -> None:
+    """Write sorted keys and their fields; the file appears whole or not at all.
+
+    A field takes a byte for each key; numbers from 255 stand apart, with their places.
+    """
+    arrays = [keys]
+    for n in fields:
+        many = np.flatnonzero(n >= 255)
+        arrays += [np.minimum(n, 255).astype(np.uint8), many.astype(np.uint64), n[many].astype(np.uint64)]
     store, base = fs.FileSystem.from_uri(folder)
     store.create_dir(base, recursive=True)
     part = f"{base}/.{name}-{uuid.uuid4().hex[:8]}"
@@ -124,18 +174,20 @@ def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
     store.move(part, f"{base}/{name}")
 
 
-def _load(folder: str, name: str, kinds: list[str]) -> list[np.ndarray]:
+@lru_cache(maxsize=1 << 14)
+def _load(folder: str, kind: str, part: int) -> list[np.ndarray]:
     """The arrays of a file: mapped into memory where the folder is mounted, else read."""
     store, base = fs.FileSystem.from_uri(folder)
     if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(f"{base}/{name}", np.uint8, "r")
+        data = np.memmap(f"{base}/{kind}-{part}", np.uint8, "r")
     else:
-        with store.open_input_file(f"{base}/{name}") as source:
+        with store.open_input_file(f"{base}/{kind}-{part}") as source:
             data = np.frombuffer(source.read(), np.uint8)
-    arrays, at = [], 8 * len(kinds)
-    for size, kind in zip(data[:at].view(np.uint64).tolist(), kinds):
-        end = at + size * np.dtype(kind).itemsize
-        arrays.append(data[at:end].view(kind))
+    types = ["u8", *["u1", "u8", "u8"] * FIELDS[kind]]
+    arrays, at = [], 8 * len(types)
+    for size, of in zip(data[:at].view(np.uint64).tolist(), types):
+        end = at + size * np.dtype(of).itemsize
+        arrays.append(data[at:end].view(of))
         at = end + -end % 8
     return arrays
 
@@ -149,6 +201,7 @@ class WordModel:
     tokens: int
     words: int
     kinds_of_pairs: int
+    triple_discounts: tuple[float, float, float]
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     word_rest: float
@@ -171,7 +224,7 @@ def _range_of(keys: np.ndarray, ranges: int, bits: int) -> np.ndarray:
 
 
 def learn_words(df: DataFrame, text_col: str = "text") -> WordModel:
-    """Count the words and pairs of all texts and write the model's files.
+    """Count the words, pairs and triples of all texts and write the model's files.
 
     Null texts count as empty ones, which are an end and nothing else. An empty
     table gives a model that knows no word.
@@ -183,80 +236,61 @@ def learn_words(df: DataFrame, text_col: str = "text") -> WordModel:
     ranges = max(16, min(1 << 16, size // RANGE_BYTES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> pa.RecordBatch:
-            before, words = (np.concatenate(x) for x in zip(*held))
-            keys, at, (n,) = _summed(_pair_keys(before, words), np.ones(len(words), np.int64))
-            part = _range_of(keys, ranges, 64)
-            order = np.argsort((part.astype(np.uint64) << np.uint64(47)) | (before[at] >> np.uint64(1)))
-            part, before, words, n = part[order], before[at][order], words[at][order], n[order].astype(np.uint32)
-            cuts = np.searchsorted(part, np.arange(ranges + 1))
-            rows = [(r, _packed(before[a:b]), _packed(words[a:b]), n[a:b].tobytes()) for r, a, b in zip(range(ranges), cuts, cuts[1:]) if a < b]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int32()] + 3 * [pa.binary()])],
-                                              ["part", "before", "words", "n"])
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def flush() -> list[pa.RecordBatch]:
+            triples = [np.concatenate(x) for x in zip(*held)]
+            keys, at, (n,) = _summed(_triple_keys(_pair_keys(*triples[:2]), triples[2]), np.ones(len(triples[0]), np.int64))
+            return _dealt(_range_of(keys, ranges, 64), ranges, [x[at] for x in triples], [n]).to_batches()
 
         for batch in batches:
             for some in _slices(batch.column(0).to_pylist()):
-                words, before, _ = text_words(some)
-                held.append((before, words))
-                if sum(len(w) for _, w in held) >= CHUNK_PAIRS:
-                    yield flush()
+                words, before, firsts = text_words(some)
+                held.append((_two_before(before, firsts), before, words))
+                if sum(len(w) for *_, w in held) >= CHUNK_WORDS:
+                    yield from flush()
                     held.clear()
         if held:
-            yield flush()
+            yield from flush()
+
+    def merge_triples(key: tuple, table: pa.Table) -> pa.Table:
+        (first, before, words), (n,), _ = _gathered(table)
+        contexts = _pair_keys(first, before)
+        keys, at, (n,) = _summed(_triple_keys(contexts, words), n)
+        _save(folder, f"triples-{key[0].as_py()}", keys, [n])
+        known, _, fields = _summed(contexts[at], n, *(f.astype(np.int64) for f in (n == 1, n == 2, n > 2)))
+        _save(folder, f"contexts-{key[0].as_py()}", known, fields)
+        before, words = before[at], words[at]
+        pairs, at, numbers = _summed(_pair_keys(before, words), np.ones(len(n), np.int64), n)
+        return _dealt(_range_of(pairs, ranges, 64), ranges, [before[at], words[at]], numbers, np.pad(_seen(n), (0, 4)))
 
     def merge_pairs(key: tuple, table: pa.Table) -> pa.Table:
-        before, words = (np.concatenate([_unpacked(x) for x in table[c].to_pylist()]) for c in ("before", "words"))
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()]).astype(np.int64)
-        keys, at, (n,) = _summed(_pair_keys(before, words), n)
-        before, words = before[at], words[at]
-        many = np.flatnonzero(n > 255)
-        _save(folder, f"pairs-{key[0].as_py()}", [keys, np.minimum(n, 255).astype(np.uint8), many.astype(np.uint64), n[many].astype(np.uint64)])
+        (before, words), numbers, seen = _gathered(table)
+        keys, at, (kinds, n) = _summed(_pair_keys(before, words), *numbers)
+        _save(folder, f"pairs-{key[0].as_py()}", keys, [kinds])
         none = np.zeros(len(n), np.int64)
-        seen = np.bincount(np.minimum(n, 5), minlength=6)[1:5]
-        every = np.concatenate([words, before, [np.uint64(PAIRS)]])
-        fields = [np.concatenate([n, none, [0]]), np.concatenate([none + 1, none, seen[:1]]), *(
-            np.concatenate([none, f.astype(np.int64), [s]]) for f, s in zip((n == 1, n == 2, n > 2), seen[1:]))]
-        every, _, fields = _summed(every, *fields)
-        part = _range_of(every, ranges, 48)
-        cuts = np.searchsorted(part, np.arange(ranges + 1))
-        return pa.table({"part": pa.array(r for r, a, b in zip(range(ranges), cuts, cuts[1:]) if a < b), **{
-            c: pa.array([pack(v[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b], pa.binary())
-            for c, v, pack in [("words", every, _packed), *((c, f.astype(np.uint32), bytes) for c, f in zip(WORD_FIELDS, fields))]}}).cast(merged)
+        fields = [np.concatenate([n, none]), np.concatenate([none + 1, none]), *(
+            np.concatenate([none, f.astype(np.int64)]) for f in (kinds, kinds == 1, kinds == 2, kinds > 2))]
+        every, _, fields = _summed(np.concatenate([words[at], before[at]]), *fields)
+        return _dealt(_range_of(every, ranges, 48), ranges, [every], fields, seen + np.pad(_seen(kinds), (4, 0)))
 
     def merge_words(key: tuple, table: pa.Table) -> pa.Table:
-        words = np.concatenate([_unpacked(x) for x in table["words"].to_pylist()])
-        fields = [np.concatenate([np.frombuffer(x, np.uint32) for x in table[c].to_pylist()]).astype(np.int64) for c in WORD_FIELDS]
+        (words,), fields, seen = _gathered(table)
         words, _, fields = _summed(words, *fields)
-        pairs = [int(f[words == PAIRS].sum()) for f in fields[1:]]
-        real = words != PAIRS
-        words, fields = words[real], [f[real] for f in fields]
-        _save(folder, f"words-{key[0].as_py()}", [words, *(f.astype(np.uint32) for f in fields[1:]), fields[0].astype(np.uint64)])
-        before = np.bincount(np.minimum(fields[1], 5), minlength=6)
-        totals = [int(fields[0].sum()), int((fields[0] > 0).sum()), int(fields[1].sum()), *pairs, *before[1:5].tolist()]
+        _save(folder, f"words-{key[0].as_py()}", words, fields)
+        totals = [int(fields[0].sum()), int((fields[0] > 0).sum()), int(fields[1].sum()), *seen.tolist(), *_seen(fields[1]).tolist()]
         return pa.table({"totals": pa.array([totals], pa.list_(pa.int64()))})
 
-    merged = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("words", *WORD_FIELDS))])
-    pairs = df.select(text_col).mapInArrow(count, "part int, before binary, words binary, n binary")
-    words = pairs.groupBy("part").applyInArrow(merge_pairs, "part int, words binary, " + ", ".join(f"`{c}` binary" for c in WORD_FIELDS))
+    triples = df.select(text_col).mapInArrow(count, _dealt_schema(3, 1))
+    pairs = triples.groupBy("part").applyInArrow(merge_triples, _dealt_schema(2, 2))
+    words = pairs.groupBy("part").applyInArrow(merge_pairs, _dealt_schema(1, FIELDS["words"]))
     parts = stored(words.groupBy("part").applyInArrow(merge_words, "totals array<long>"), "word-model-totals")
-    sums = parts.select(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(11)]).first()
+    sums = parts.select(*[F.coalesce(F.sum(F.col("totals")[i]), F.lit(0)) for i in range(15)]).first()
     tokens, known, kinds, *seen = (int(x) for x in sums)
-    of_pairs, of_words = discounts(seen[:4]), discounts(seen[4:])
-    more = known - seen[4] - seen[5]
-    rest = sum(d * n for d, n in zip(of_words, (seen[4], seen[5], more))) / kinds if kinds else 1.0
-    return WordModel(folder, ranges, tokens, known, kinds, of_pairs, of_words, rest)
-
-
-@lru_cache(maxsize=4096)
-def _word_file(folder: str, part: int) -> list[np.ndarray]:
-    return _load(folder, f"words-{part}", ["u8", "u4", "u4", "u4", "u4", "u8"])
-
-
-@lru_cache(maxsize=4096)
-def _pair_file(folder: str, part: int) -> list[np.ndarray]:
-    return _load(folder, f"pairs-{part}", ["u8", "u1", "u8", "u8"])
+    of_triples, of_pairs, of_words = (discounts(seen[i:i + 4]) for i in (0, 4, 8))
+    more = known - seen[8] - seen[9]
+    rest = sum(d * n for d, n in zip(of_words, (seen[8], seen[9], more))) / kinds if kinds else 1.0
+    return WordModel(folder, ranges, tokens, known, kinds, of_triples, of_pairs, of_words, rest)
 
 
 @lru_cache(maxsize=2)
@@ -265,47 +299,49 @@ def _files(folder: str) -> frozenset[str]:
     return frozenset(f.base_name for f in store.get_file_info(fs.FileSelector(base, allow_not_found=True)))
 
 
-def _found(model: WordModel, kind: str, keys: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For sorted ``keys``, range by range: which of them, which are known, their places, and the file's arrays."""
-    bits, load = (48, _word_file) if kind == "words" else (64, _pair_file)
-    cuts = np.searchsorted(_range_of(keys, model.ranges, bits), np.arange(model.ranges + 1)).tolist()
+def _found(model: WordModel, kind: str, keys: np.ndarray) -> np.ndarray:
+    """The fields of sorted ``keys``, a row for each field; zeros where a key is unknown."""
+    out = np.zeros((FIELDS[kind], len(keys)), np.int64)
+    cuts = np.searchsorted(_range_of(keys, model.ranges, 48 if kind == "words" else 64), np.arange(model.ranges + 1)).tolist()
     for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a < b and f"{kind}-{part}" in _files(model.folder):
-            arrays = load(model.folder, part)
-            at = np.searchsorted(arrays[0], keys[a:b])
-            known = arrays[0][np.minimum(at, len(arrays[0]) - 1)] == keys[a:b]
-            yield slice(a, b), known, at[known], arrays
+            known, *fields = _load(model.folder, kind, part)
+            at = np.searchsorted(known, keys[a:b])
+            here = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == keys[a:b])
+            at = at[here]
+            for row, few, many, counts in zip(out, fields[::3], fields[1::3], fields[2::3]):
+                n = few[at].astype(np.int64)
+                high = np.flatnonzero(n == 255)
+                n[high] = counts[np.searchsorted(many, at[high])]
+                row[a + here] = n
+    return out
 
 
 def _discounted(n: np.ndarray, off: tuple[float, float, float]) -> np.ndarray:
     return np.maximum(n - np.array([0.0, *off])[np.minimum(n, 3)], 0)
 
 
+def _mixed(n: np.ndarray, total: np.ndarray, followed: np.ndarray, off: tuple[float, float, float], below: np.ndarray) -> np.ndarray:
+    """Discounted share of ``n`` in ``total``; what the discounts leave goes to the chances ``below``."""
+    rest = sum(d * f for d, f in zip(off, followed))
+    return np.where(total > 0, (_discounted(n, off) + rest * below) / np.maximum(total, 1), below)
+
+
 def score_texts(texts: list[bytes], model: WordModel) -> dict[str, np.ndarray]:
     """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
     words, before, firsts = text_words(texts)
     distinct, where = np.unique(np.concatenate([words, before]), return_inverse=True)
-    table = np.zeros((len(WORD_FIELDS), len(distinct)), np.int64)
-    for part, known, at, (_, *fields, count) in _found(model, "words", distinct):
-        for row, field in zip(table, (count, *fields)):
-            row[part][known] = field[at]
-    count, seen_before, *followed = table
+    count, seen_before, *around = _found(model, "words", distinct)
     of_word, of_before = where[:len(words)], where[len(words):]
     alone = (_discounted(seen_before, model.word_discounts) / max(model.kinds_of_pairs, 1) + model.word_rest / (model.words + 1))[of_word]
-    # A word is followed as often as it occurs; the start, as often as texts end.
-    follows = count.copy()
-    follows[distinct == START] = count[distinct == END].sum()
-    rest = sum(d * f for d, f in zip(model.pair_discounts, followed)) / np.maximum(follows, 1)
     keys, pair = np.unique(_pair_keys(before, words), return_inverse=True)
-    n = np.zeros(len(keys), np.int64)
-    for part, known, at, (_, few, many, counts) in _found(model, "pairs", keys):
-        found = few[at].astype(np.int64)
-        high = np.flatnonzero(found == 255)
-        high = high[np.isin(at[high], many)]
-        found[high] = counts[np.searchsorted(many, at[high])]
-        n[part][known] = found
-    together = _discounted(n, model.pair_discounts)[pair] / np.maximum(follows, 1)[of_before]
-    chance = np.where(follows[of_before] > 0, together + rest[of_before] * alone, alone)
+    total, *followed = (f[of_before] for f in around)
+    chance = _mixed(_found(model, "pairs", keys)[0][pair], total, followed, model.pair_discounts, alone)
+    contexts = _pair_keys(_two_before(before, firsts), before)
+    keys, context = np.unique(contexts, return_inverse=True)
+    total, *followed = _found(model, "contexts", keys)[:, context]
+    keys, triple = np.unique(_triple_keys(contexts, words), return_inverse=True)
+    chance = _mixed(_found(model, "triples", keys)[0][triple], total, followed, model.triple_discounts, chance)
     base = np.log10((count + 1) / (model.tokens + model.words + 1))[of_word]
     return {"n_tokens": np.diff(firsts, append=len(words)), "n_known": np.add.reduceat((count > 0)[of_word].astype(np.int64), firsts),
             "base_score": np.add.reduceat(base, firsts), "score": np.add.reduceat(np.log10(chance), firsts)}

@@ -290,13 +290,13 @@ def test_every_row_meets_the_next(spark):
 
 def kneser_ney(texts: list[str]):
     """The model's probabilities, worked out with plain counters."""
-    pairs, single = Counter(), Counter()
+    triples, single = Counter(), Counter()
     for text in texts:
-        before = "<s>"
+        first = before = "<s>"
         for word in [*text.lower().split(), "</s>"]:
-            pairs[before, word] += 1
+            triples[first, before, word] += 1
             single[word] += 1
-            before = word
+            first, before = before, word
 
     def off(counts):
         n = [sum(c == i for c in counts) for i in range(1, 5)]
@@ -304,18 +304,21 @@ def kneser_ney(texts: list[str]):
         found = [i + 1 - (i + 2) * share * n[i + 1] / n[i] if n[i] else 0.5 for i in range(3)]
         return [0.0, *[d if 0 < d < i + 1 else 0.5 for i, d in enumerate(found)]]
 
+    pairs = Counter((b, w) for _, b, w in triples)
     left = Counter(w for _, w in pairs)
-    of_pairs, of_words = off(pairs.values()), off(left.values())
+    of_triples, of_pairs, of_words = off(triples.values()), off(pairs.values()), off(left.values())
     rest = sum(of_words[min(n, 3)] for n in left.values()) / len(pairs)
 
-    def chance(before: str, word: str) -> float:
-        alone = max(left[word] - of_words[min(left[word], 3)], 0) / len(pairs) + rest / (len(left) + 1)
-        follows = {w: n for (b, w), n in pairs.items() if b == before}
+    def mixed(follows: dict, discount: list, word: str, below: float) -> float:
         if not follows:
-            return alone
-        total = sum(follows.values())
+            return below
         n = follows.get(word, 0)
-        return (max(n - of_pairs[min(n, 3)], 0) + sum(of_pairs[min(n, 3)] for n in follows.values()) * alone) / total
+        return (max(n - discount[min(n, 3)], 0) + sum(discount[min(n, 3)] for n in follows.values()) * below) / sum(follows.values())
+
+    def chance(first: str, before: str, word: str) -> float:
+        alone = max(left[word] - of_words[min(left[word], 3)], 0) / len(pairs) + rest / (len(left) + 1)
+        two = mixed({w: n for (b, w), n in pairs.items() if b == before}, of_pairs, word, alone)
+        return mixed({w: n for (a, b, w), n in triples.items() if (a, b) == (first, before)}, of_triples, word, two)
 
     return chance, single
 
@@ -327,7 +330,7 @@ def test_scores_equal_plain_counting(spark):
     train = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
     chance, single = kneser_ney(texts)
     every = [*single, "unseen"]
-    assert sum(chance(known[-1], w) for w in every) == pytest.approx(1)
+    assert sum(chance(known[-2], known[-1], w) for w in every) == pytest.approx(1)
     asked = ["", None, "of unseen of", texts[0].upper(), "never", texts[3]]
     rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(asked)], DOCS).withColumnRenamed("lang", "score")
     total = sum(single.values())
@@ -335,6 +338,6 @@ def test_scores_equal_plain_counting(spark):
         tokens = [*(asked[r.doc_id] or "").lower().split(), "</s>"]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in single for t in tokens), total)
         assert r.base_score == pytest.approx(sum(math.log10((single[t] + 1) / (total + len(single) + 1)) for t in tokens))
-        assert r.score == pytest.approx(sum(math.log10(chance(b, w)) for b, w in zip(["<s>", *tokens], tokens)))
+        assert r.score == pytest.approx(sum(math.log10(chance(a, b, w)) for a, b, w in zip(["<s>", "<s>", *tokens], ["<s>", *tokens], tokens)))
     empty = score_words(rows, learn_words(train.limit(0))).collect()
     assert len(empty) == len(asked) and all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
