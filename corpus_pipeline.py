@@ -19,7 +19,7 @@ from shelfwise.llm.word_bpe import encode_words
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those of which no language holds half.
+    """Drop documents of which no part is in a known language.
 
     The model learns from all documents that name their language; if none does,
     only documents without a letter go.
@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     named = predict_languages(docs, model)
-    return named.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return named.filter(F.exists("spans", lambda span: span["lang"] != UNKNOWN)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

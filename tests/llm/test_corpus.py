@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import known_language
 from shelfwise.llm.fingerprints import K, fingerprint, likeness, syncmers, with_next
 from shelfwise.llm.language import learn_languages, predict_languages
 from shelfwise.llm.mixing import mix_sources, repeat_documents, source_targets
@@ -148,6 +149,18 @@ def test_languages_spans_and_scripts(spark):
     assert [r.lang_pred for r in predict_languages(spark.createDataFrame(asked[:1], DOCS), nothing).collect()] == ["und"]
 
 
+def test_texts_in_several_languages_stay(spark):
+    random = np.random.default_rng(15)
+    kinds = ["abcdeo", "uvwxyz", "абвгде"]
+    rows = [(i, " ".join(words(random, 40, kinds[i % 3])), None, f"x{i % 3}") for i in range(60)]
+    shared = " ".join(" ".join(words(random, 30, letters)) for letters in kinds)
+    rows += [(100, shared, None, None), (101, "12 !", None, None), (102, None, None, None), (103, "", None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(60), 100]
+
+
 # ---- neighbours ------------------------------------------------------------
 
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
