@@ -8,19 +8,19 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .fingerprints import fingerprint, likeness, with_next
 from .language import learn_languages, predict_languages
 from .mixing import mix_sources
 from .near_duplicates import duplicate_classes
 from .neighbours import nearest_neighbours
 from .page_text import extract_pages
 from .piece_counts import count_pieces
+from .sentence_pieces import encode_pieces
 from .token_files import read_token_files, write_token_files
+from .vector_codes import compress_vectors
 from .word_bpe import decode_words, encode_words
 from .word_model import learn_words, score_words
 
@@ -93,25 +93,22 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-def edit_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, whose second half is the next document's first."""
-
-    def compare(text: str, following: str) -> dict:
-        marks = _fingerprint(text)
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        edited_marks = fingerprint(edited)
-        return {"n_chars": len(text), "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                "fingerprint": marks, "edited_fingerprint": edited_marks, "near_edited": likeness(marks, edited_marks),
-                "near_next": likeness(marks, _fingerprint(following))}
-
-    return with_next(_table(spark, data_dir, "documents"), compare,
-                     "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), decoded_col="decoded").select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
-@lru_cache(maxsize=2)
-def _fingerprint(text: str) -> str:
-    return fingerprint(text)
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all vectors with their errors, also summed by label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.flatten().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
