@@ -71,18 +71,19 @@ def blend_candidates(factors: FactorModel, content: ContentModel) -> DataFrame:
 
 def blended(users: DataFrame, factors: FactorModel, content: ContentModel, history: DataFrame,
             params: BlendParams, alphas: Sequence[float] | None = None, k: int | None = 10,
-            seen: DataFrame | None = None) -> DataFrame:
+            seen: DataFrame | None = None, effort_path: str | None = None) -> DataFrame:
     """``(user_id, [rank,] item_id, score, cf_contribution, cb_contribution, alpha)``.
 
     Profiles come from ``history``; ``seen (user_id, item_id)`` pairs are never
-    returned. With ``k`` None every unseen pair is returned.
+    returned. With ``k`` None every unseen pair is returned. ``effort_path`` gets
+    the numbers of scored and of all pairs.
     """
     alphas = list(alphas) if alphas is not None else [params.alpha]
     queries = blend_queries(users, factors, content, history)
     exclude = None if seen is None else seen.select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid"))
     out = blocked_top_k(queries, blend_candidates(factors, content), k,
                         Scorer("blend", alphas=alphas, lo=params.cf_min, hi=params.cf_max), exclude=exclude,
-                        materialize=True)
+                        materialize=True, effort_path=effort_path)
     cols = [F.col("qid").alias("user_id")] + ([F.col("rank").cast("int")] if k is not None else []) + [
         F.col("cid").alias("item_id"), "score", "cf_contribution", "cb_contribution", "alpha"]
     return out.select(*cols)

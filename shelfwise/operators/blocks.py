@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ranking import SCORE_DECIMALS, top_k_per_key
 from ..session import cut_lineage
+from .search import FactorBounds, TextVectors, bounded_pairs, kth_best, pair_products, text_top
 
 EPS = 1e-9
 
@@ -80,37 +81,17 @@ def _dense(vectors: pd.Series) -> np.ndarray:
     return np.vstack(rows)
 
 
-def _text_scores(q: pd.DataFrame, c: pd.DataFrame) -> np.ndarray:
-    """Dense block of sparse dot products / q_norm, over the candidate block's terms."""
-    c_idx = [np.asarray(t if t is not None else [], dtype=np.int64) for t in c["t_idx"]]
-    c_w = [np.asarray(w if w is not None else [], dtype=np.float64) for w in c["t_w"]]
-    out = np.zeros((len(q), len(c)))
-    nonempty = [a for a in c_idx if a.size]
-    if not nonempty:
-        return out
-    universe = np.unique(np.concatenate(nonempty))
-    cm = np.zeros((len(c), universe.size))
-    for j, (ti, tw) in enumerate(zip(c_idx, c_w)):
-        if ti.size:
-            cm[j, np.searchsorted(universe, ti)] = tw
-    qm = np.zeros((len(q), universe.size))
-    for i, (ti, tw) in enumerate(zip(q["t_idx"], q["t_w"])):
-        if ti is None or len(ti) == 0:
-            continue
-        ti = np.asarray(ti, dtype=np.int64)
-        tw = np.asarray(tw, dtype=np.float64)
-        pos = np.searchsorted(universe, ti)
-        pos = np.minimum(pos, universe.size - 1)
-        hit = universe[pos] == ti
-        qm[i, pos[hit]] = tw[hit]
-    dots = qm @ cm.T
-    norms = q["q_norm"].to_numpy(dtype=np.float64)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scores = np.where(norms[:, None] > 0, dots / norms[:, None], 0.0)
-    return scores
-
-
-def _raw_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame) -> dict[str, np.ndarray]:
+def _text_scores(q: pd.DataFrame, vectors: TextVectors) -> np.ndarray:
+    """Sparse dot products / q_norm of all queries and candidates."""
+    out = np.zeros((len(q), len(vectors)))
+    for i, (terms, weights, norm) in enumerate(zip(q["t_idx"], q["t_w"], q["q_norm"])):
+        if norm > 0:
+            vectors.add_products(*vectors.local(terms, weights), out[i])
+            out[i] /= norm
+    return out
+
+
+def _raw_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame, text: TextVectors | None) -> dict[str, np.ndarray]:
     if scorer.kind == "dot":
         s = _dense(q["vec"]) @ _dense(c["vec"]).T
         s = s + q["bias"].to_numpy(np.float64)[:, None] + c["bias"].to_numpy(np.float64)[None, :]
@@ -120,7 +101,7 @@ def _raw_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame) -> dict[str, n
         denom = np.linalg.norm(qv, axis=1)[:, None] * np.linalg.norm(cv, axis=1)[None, :] + EPS
         return {"score": (qv @ cv.T) / denom}
     if scorer.kind == "text":
-        return {"score": _text_scores(q, c)}
+        return {"score": _text_scores(q, text)}
     raw = _dense(q["vec"]) @ _dense(c["vec"]).T
     raw = raw + q["bias"].to_numpy(np.float64)[:, None] + c["bias"].to_numpy(np.float64)[None, :]
     if scorer.hi > scorer.lo:
@@ -128,7 +109,7 @@ def _raw_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame) -> dict[str, n
     else:
         cf = np.zeros_like(raw)
     cf = np.where(q["has_vec"].to_numpy(bool)[:, None], cf, 0.0)
-    cb = np.clip(_text_scores(q, c), 0.0, 1.0)
+    cb = np.clip(_text_scores(q, text), 0.0, 1.0)
     return {"cf": cf, "cb": cb}
 
 
@@ -155,6 +136,9 @@ def _top_rows(scores: np.ndarray, mask: np.ndarray, k: int | None) -> tuple[np.n
 QUERY_CHUNK = 1024
 CANDIDATE_CHUNK = 4096
 
+# Each wave of a bounded search covers this many times the blocks before it.
+WAVE_GROWTH = 8
+
 
 def _exclusion_pairs(scorer: Scorer, q: pd.DataFrame, x: pd.DataFrame, cids: np.ndarray):
     """Excluded (row, column) pairs of the block, sorted by row."""
@@ -188,6 +172,105 @@ def _first_k_per_row(rows: np.ndarray, cols: np.ndarray, keys: np.ndarray, k: in
     return order[rank < k]
 
 
+def _is_bounded(scorer: Scorer, k: int | None) -> bool:
+    """Whether only pairs that can enter a top list are scored: one list for each query."""
+    return k is not None and len(scorer.alphas) < 2
+
+
+def _bounded_scores(scorer: Scorer, q: pd.DataFrame, c: pd.DataFrame, text: TextVectors | None):
+    """A function from a slice of candidates to upper bounds of all their scores,
+    and one that scores given pairs (for blends with both contributions)."""
+    qv, cv = _dense(q["vec"]), _dense(c["vec"])
+    if scorer.kind == "cosine":
+        q_norm, c_norm = np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1)
+        bounds = FactorBounds(cv / np.where(c_norm > 0, c_norm, 1.0)[:, None])
+        unit = qv / np.where(q_norm > 0, q_norm, 1.0)[:, None]
+        # EPS draws scores towards 0, so that a negative one may lie above the cosine.
+        return (lambda some: np.maximum(bounds.upper(unit, some), 0.0),
+                lambda rows, cols, _: [pair_products(qv, cv, rows, cols) / (q_norm[rows] * c_norm[cols] + EPS)])
+    q_bias, c_bias = q["bias"].to_numpy(np.float64), c["bias"].to_numpy(np.float64)
+    bounds = FactorBounds(cv)
+    if scorer.kind == "dot":
+        return (lambda some: bounds.upper(qv, some) + q_bias[:, None] + c_bias[some],
+                lambda rows, cols, _: [pair_products(qv, cv, rows, cols) + q_bias[rows] + c_bias[cols]])
+    alpha, span, has_vec = scorer.alphas[0], scorer.hi - scorer.lo, q["has_vec"].to_numpy(bool)
+    t_norm = q["q_norm"].to_numpy(np.float64)
+    profiles = [text.local(terms, weights) for terms, weights in zip(q["t_idx"], q["t_w"])]
+
+    def scaled(raw: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return np.where(known, np.clip((raw - scorer.lo) / span, 0.0, 1.0), 0.0) if span > 0 else np.zeros_like(raw)
+
+    def upper(some: slice) -> np.ndarray:
+        cf = scaled(bounds.upper(qv, some) + q_bias[:, None] + c_bias[some], has_vec[:, None])
+        return alpha * cf + (1.0 - alpha) * (t_norm > 0)[:, None]
+
+    def score(rows: np.ndarray, cols: np.ndarray, least: np.ndarray) -> list[np.ndarray]:
+        cf = alpha * scaled(pair_products(qv, cv, rows, cols) + q_bias[rows] + c_bias[cols], has_vec[rows])
+        cb = np.zeros(len(rows))
+        # Only where the text can still make the difference; pairs come row by row.
+        near = np.flatnonzero((cf + (1.0 - alpha) >= least) & (t_norm[rows] > 0))
+        starts = np.searchsorted(rows[near], np.arange(len(q) + 1))
+        for i in np.flatnonzero(np.diff(starts)):
+            some = near[starts[i]:starts[i + 1]]
+            cb[some] = text.products(*profiles[i], cols[some]) / t_norm[i]
+        cb = (1.0 - alpha) * np.clip(cb, 0.0, 1.0)
+        return [cf + cb, cf, cb]
+
+    return upper, score
+
+
+def _bounded_chunk(scorer: Scorer, k: int, q: pd.DataFrame, c: pd.DataFrame, text: TextVectors | None, xi: np.ndarray,
+                   xj: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], int]:
+    """The first ``k`` candidates of each query as rows, columns and scores, and the number of scored pairs."""
+    floor = q["floor"].fillna(-np.inf).to_numpy(np.float64)
+    scored = 0
+    if scorer.kind == "text":
+        found = []
+        for i, (terms, weights, norm) in enumerate(zip(q["t_idx"], q["t_w"], q["q_norm"])):
+            closed = xj[np.searchsorted(xi, i):np.searchsorted(xi, i + 1)]
+            terms, weights = text.local(terms, weights) if norm > 0 else text.local([], [])
+            cols, scores, n = text_top(text, terms, weights / (norm or 1.0), closed, floor[i], k)
+            found.append((np.full(len(cols), i), cols, scores))
+            scored += n
+        rows, cols, scores = map(np.concatenate, zip(*found))
+        return rows, cols, [scores], scored
+    upper, score = _bounded_scores(scorer, q, c, text)
+    rows, cols, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+    for c0 in range(0, len(c), CANDIDATE_CHUNK):
+        some = slice(c0, min(c0 + CANDIDATE_CHUNK, len(c)))
+        limits = upper(some)
+        inside = (xj >= some.start) & (xj < some.stop)
+        limits[xi[inside], xj[inside] - c0] = -np.inf
+        r, j, parts, n = bounded_pairs(limits, floor, k, lambda r, j, least: score(r, j + c0, least))
+        scored += n
+        rows, cols = np.concatenate([rows, r]), np.concatenate([cols, j + c0])
+        scores = parts if scores is None else [np.concatenate(both) for both in zip(scores, parts)]
+        if len(rows):
+            kept = _first_k_per_row(rows, cols, np.round(scores[0], SCORE_DECIMALS), k)
+            rows, cols, scores = rows[kept], cols[kept], [s[kept] for s in scores]
+            floor = np.maximum(floor, kth_best(rows, scores[0], len(q), k))
+    return rows, cols, scores, scored
+
+
+def _bounded_block(scorer: Scorer, k: int, q: pd.DataFrame, c: pd.DataFrame, xi: np.ndarray, xj: np.ndarray) -> pd.DataFrame:
+    """Top rows of a block without scoring all its pairs. The last row, without ids, has
+    the numbers of scored and of all pairs as ``score`` and ``key``."""
+    text = TextVectors(c["t_idx"], c["t_w"]) if "t_idx" in c.columns else None
+    cids, qids = c["cid"].to_numpy(dtype=object), q["qid"].to_numpy(dtype=object)
+    frames, scored = [], 0
+    for q0 in range(0, len(q), QUERY_CHUNK):
+        some = q.iloc[q0:q0 + QUERY_CHUNK].reset_index(drop=True)
+        low, high = np.searchsorted(xi, q0), np.searchsorted(xi, q0 + len(some))
+        rows, cols, scores, n = _bounded_chunk(scorer, k, some, c, text, xi[low:high] - q0, xj[low:high])
+        scored += n
+        frame = {"qid": qids[rows + q0], "cid": cids[cols], "score": scores[0], "key": np.round(scores[0], SCORE_DECIMALS)}
+        if scorer.kind == "blend":
+            frame |= {"alpha": float(scorer.alphas[0]), "cf_contribution": scores[1], "cb_contribution": scores[2]}
+        frames.append(pd.DataFrame(frame))
+    frames.append(pd.DataFrame({"qid": [None], "cid": [None], "score": [float(scored)], "key": [float(len(q)) * len(c)]}))
+    return pd.concat(frames, ignore_index=True)
+
+
 def _block_function(scorer: Scorer, k: int | None):
     alphas = scorer.alphas if scorer.kind == "blend" else [None]
 
@@ -205,6 +288,10 @@ def _block_function(scorer: Scorer, k: int | None):
         cids = c["cid"].to_numpy(dtype=object)
         qids = q["qid"].to_numpy(dtype=object)
         xi, xj = _exclusion_pairs(scorer, q, x, cids)
+        if _is_bounded(scorer, k):
+            return _bounded_block(scorer, k, q, c, xi, xj)
+        text = [TextVectors(c["t_idx"][c0:c0 + CANDIDATE_CHUNK], c["t_w"][c0:c0 + CANDIDATE_CHUNK])
+                for c0 in range(0, len(c), CANDIDATE_CHUNK)] if "t_idx" in c.columns else None
         frames = []
         for q0 in range(0, len(q), QUERY_CHUNK):
             q1 = min(q0 + QUERY_CHUNK, len(q))
@@ -218,7 +305,7 @@ def _block_function(scorer: Scorer, k: int | None):
                 mask = np.zeros((q1 - q0, c1 - c0), dtype=bool)
                 inside = (sub_j >= c0) & (sub_j < c1)
                 mask[sub_i[inside], sub_j[inside] - c0] = True
-                parts = _raw_scores(scorer, qs, cs)
+                parts = _raw_scores(scorer, qs, cs, text and text[c0 // CANDIDATE_CHUNK])
                 for a in alphas:
                     if a is None:
                         s, extra = parts["score"], {}
@@ -273,7 +360,7 @@ def block_counts(n_queries: int, n_candidates: int, parallelism: int, query_bloc
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scorer: Scorer,
                   exclude: DataFrame | None = None, query_block: int = 8192,
-                  candidate_block: int = 32768, materialize: bool = False) -> DataFrame:
+                  candidate_block: int = 32768, materialize: bool = False, effort_path: str | None = None) -> DataFrame:
     """The first ``k`` candidates of every query by ``scorer``.
 
     Returns ``qid, rank, cid, score`` (plus ``alpha, cf_contribution,
@@ -282,6 +369,12 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scor
     non-excluded pair is returned, without ``rank``. ``materialize`` stores both
     inputs once first; callers pass it when an input is costly to recompute,
     since the inputs are read twice (to size the blocks and to score).
+
+    With one list for each query, only pairs that can enter it are scored. Blocks
+    of candidates are then searched in waves, each several times larger than all
+    before it; a query's k-th best score so far is the one that later waves must
+    beat. ``effort_path`` gets a one-row table of the numbers of ``scored`` and of
+    all ``pairs``.
     """
     q_cols = ["qid"] + scorer.query_columns()
     c_cols = ["cid"] + scorer.candidate_columns()
@@ -294,14 +387,35 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int | None, scor
     pairs = None
     if exclude is not None:
         pairs = exclude.select("qid", F.col("cid").alias("x_cid")).distinct()
-    q, c, _, _ = _block_pairs(queries, candidates, pairs, query_block, candidate_block)
-    scored = q.groupBy("lb", "rb").cogroup(c.groupBy("lb", "rb")).applyInPandas(
-        _block_function(scorer, k), _schema(scorer))
-    if k is None:
-        return scored.drop("key")
+    bounded = _is_bounded(scorer, k)
+    if bounded:
+        queries = queries.withColumn("floor", F.lit(None).cast("double"))
+    q, c, _, b_c = _block_pairs(queries, candidates, pairs, query_block, candidate_block)
     keys = ["qid"] + (["alpha"] if scorer.kind == "blend" else [])
-    ranked = top_k_per_key(scored, keys, [F.col("key").desc(), F.col("cid").asc()], k)
-    return ranked.drop("key")
+    order = [F.col("key").desc(), F.col("cid").asc()]
+    found, start = None, 0
+    while start < b_c:
+        end = min(b_c, start * WAVE_GROWTH or 1) if bounded else b_c
+        wave_q, wave_c = q, c
+        if bounded and b_c > 1:
+            inside = F.col("rb").between(start, end - 1)
+            wave_q, wave_c = q.filter(inside), c.filter(inside)
+        if found is not None:
+            best = top_k_per_key(found.filter("qid is not null"), ["qid"], order, k)
+            floors = best.filter(F.col("rank") == k).select("qid", F.col("key").alias("floor"))
+            wave_q = wave_q.drop("floor").join(floors, "qid", "left")
+        scored = wave_q.groupBy("lb", "rb").cogroup(wave_c.groupBy("lb", "rb")).applyInPandas(
+            _block_function(scorer, k), _schema(scorer))
+        if end < b_c or effort_path:
+            scored = cut_lineage(scored)
+        found = scored if found is None else found.unionByName(scored)
+        start = end
+    if effort_path:
+        found.filter("qid is null").agg(F.coalesce(F.sum("score"), F.lit(0)).cast("long").alias("scored"),
+                                        F.coalesce(F.sum("key"), F.lit(0)).cast("long").alias("pairs")).write.parquet(effort_path)
+    if k is None:
+        return found.drop("key")
+    return top_k_per_key(found.filter("qid is not null"), keys, order, k).drop("key")
 
 
 def _block_pairs(queries: DataFrame, candidates: DataFrame, extra: DataFrame | None,

@@ -88,3 +88,53 @@ def test_auc_counts_strictly_lower_negatives(spark):
     excl = spark.createDataFrame([("u", "a"), ("u", "c")], "qid string, cid string")
     auc = blocked_auc(q, c, pos, excl, query_block=1, candidate_block=1).first().auc
     assert abs(auc - (2 + 1) / (2 * 2)) < 1e-12
+
+
+def _grouped_catalog(rng, n):
+    """Made-up items in 20 groups, with factors and text that go by the group."""
+    group = rng.integers(0, 20, n)
+    vecs = np.random.default_rng(0).standard_normal((20, 16))[group] + rng.standard_normal((n, 16)) * 0.3
+    rows = []
+    for j in range(n):
+        terms = np.unique(np.r_[group[j] * 5 + rng.integers(0, 5, 3), rng.integers(100, 140, 3)])
+        weights = rng.random(len(terms)) + 0.1
+        rows.append((f"c{j:05d}", vecs[j].tolist(), float(rng.normal() / 10), terms.tolist(), (weights / np.linalg.norm(weights)).tolist()))
+    return rows
+
+
+CANDIDATES = "cid string, vec array<double>, bias double, t_idx array<int>, t_w array<double>"
+
+
+@pytest.mark.parametrize("kind", ["dot", "cosine", "text", "blend"])
+def test_waves_find_what_scoring_everything_finds(spark, kind):
+    rng = np.random.default_rng(11)
+    items = _grouped_catalog(rng, 400)
+    c = spark.createDataFrame(items, CANDIDATES)
+    queries = [(f"q{i}", *items[i * 7][1:], 1.0 if i % 4 else 0.0, i % 5 > 0) for i in range(30)]
+    q = spark.createDataFrame(queries, CANDIDATES.replace("cid", "qid") + ", q_norm double, has_vec boolean")
+    out = spark.createDataFrame([(f"q{i}", f"c{j:05d}") for i in range(30) for j in range(i, 400, 9)], "qid string, cid string")
+    scorer = Scorer(kind, alphas=[0.7] if kind == "blend" else [], lo=-5.0, hi=20.0)
+    everything = blocked_top_k(q, c, None, scorer, exclude=out).collect()
+    want = {}
+    for r in everything:
+        want.setdefault(r["qid"], []).append((-round(r["score"], 9), r["cid"]))
+    got = blocked_top_k(q, c, 10, scorer, exclude=out, query_block=11, candidate_block=30).orderBy("qid", "rank").collect()
+    assert len(got) == 300
+    for r in got:
+        score, cid = sorted(want[r["qid"]])[r["rank"] - 1]
+        assert r["cid"] == cid and abs(r["score"] + score) < 2e-9
+
+
+def test_scored_share_falls_as_the_catalog_grows(spark, tmp_path):
+    shares = []
+    for n in (300, 3000):
+        items = _grouped_catalog(np.random.default_rng(12), n)
+        q = spark.createDataFrame([(f"q{i}", *items[i][1:], 1.0, True) for i in range(100)],
+                                  CANDIDATES.replace("cid", "qid") + ", q_norm double, has_vec boolean")
+        path = str(tmp_path / str(n))
+        scorer = Scorer("blend", alphas=[0.9], lo=-5.0, hi=25.0)
+        assert blocked_top_k(q, spark.createDataFrame(items, CANDIDATES), 10, scorer, effort_path=path).count() == 1000
+        effort = spark.read.parquet(path).first()
+        assert effort["pairs"] == 100 * n
+        shares.append(effort["scored"] / effort["pairs"])
+    assert shares[1] < 0.7 * shares[0] < 0.2
