@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 
@@ -46,6 +47,23 @@ def test_merge_applies_last_change_and_is_restartable(spark):
     assert sorted((r.feed_seq, r.reason) for r in quarantined) == [(4, "missing_user_id"), (5, "rating_out_of_range")]
 
 
+def test_merge_takes_changes_in_any_order_and_any_number_of_runs(spark):
+    """Made-up changes to few pairs; late ones apply only where no later one touched the pair."""
+    base = spark.createDataFrame([("u0", "i0", 5.0, 1), ("u1", "i1", 3.0, 2)], "user_id string, item_id string, rating double, ts long")
+    draw = random.Random(3)
+    rows = [(seq, T0, draw.choice(["upsert", "delete"]), f"u{draw.randrange(3)}", f"i{draw.randrange(3)}", float(draw.randint(1, 5)),
+             None, None, seq, 0, True) for seq in [*range(1, 40), 32_767, 32_768, 70_000]]
+    whole = FD.apply_feed(spark, base, spark.createDataFrame(rows, REVIEW_FEED_SCHEMA), tempfile.mkdtemp(prefix="merge-test-"))
+    draw.shuffle(rows)
+    state = tempfile.mkdtemp(prefix="merge-test-")
+    for upto in (10, 25, len(rows)):
+        parts = FD.apply_feed(spark, base, spark.createDataFrame(rows[:upto], REVIEW_FEED_SCHEMA), state)
+    assert sorted(parts.collect(), key=str) == sorted(whole.collect(), key=str)
+    before = os.listdir(os.path.join(state, "versions"))
+    FD.apply_feed(spark, base, spark.createDataFrame(rows, REVIEW_FEED_SCHEMA), state)
+    assert os.listdir(os.path.join(state, "versions")) == before  # nothing new, nothing written
+
+
 def test_dedupe_deliveries_keeps_first_arrival(spark):
     rows = [(1, T0 + dt.timedelta(seconds=5), "upsert", "b", "i", 1.0, 1), (1, T0, "upsert", "z", "i", 1.0, 1),
             (1, T0, "upsert", "a", "i", 1.0, 1), (2, T0, "delete", None, "i", None, 1)]
