@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ranking import global_index
+from ..functions.ranking import SCORE_DECIMALS, global_index, score_key, top_k_per_key
 from ..functions.text import tokens, word_ngrams
 from .blocks import Scorer, blocked_top_k
+from .search import TextVectors, first_k
 
 # Largest stop-word list that is inlined into the token expression; longer ones are joined.
 INLINE_STOP_WORDS = 10_000
@@ -173,24 +175,88 @@ def similar_items(query_ids: DataFrame, model: ContentModel, k: int = 10) -> Dat
 def explain_pairs(pairs: DataFrame, model: ContentModel, n_terms: int = 3) -> DataFrame:
     """``(query_id, item_id, explanation_terms)``: the terms both items share,
     by product of weights descending then term, first ``n_terms``; [] if none."""
-    w = model.weights.select("item_id", "term", "weight")
+    return shared_terms(pairs, model.weights.withColumnRenamed("item_id", "query_id"), model, n_terms)
+
+
+def shared_terms(pairs: DataFrame, queries: DataFrame, model: ContentModel, n_terms: int = 3,
+                 rounded: bool = False) -> DataFrame:
+    """``explain_pairs`` for any ``queries (query_id, term, weight)``. With ``rounded``,
+    products tie if they round alike, as scores do."""
+    pairs = pairs.select("query_id", "item_id").distinct()
     shared = (
-        pairs.select("query_id", "item_id").distinct()
-        .join(w.select(F.col("item_id").alias("query_id"), "term", F.col("weight").alias("wq")), "query_id")
-        .join(w.select("item_id", "term", F.col("weight").alias("wi")), ["item_id", "term"])
-        .withColumn("p", F.col("wq") * F.col("wi"))
+        pairs.join(model.weights.select("item_id", "term", F.col("weight").alias("wi")), "item_id")
+        .join(queries.select("query_id", "term", F.col("weight").alias("wq")), ["query_id", "term"])
+        .withColumn("p", score_key(F.col("wq") * F.col("wi")) if rounded else F.col("wq") * F.col("wi"))
     )
-    ranked = shared.withColumn("r", F.row_number().over(
-        Window.partitionBy("query_id", "item_id").orderBy(F.col("p").desc(), F.col("term").asc()))).filter(
-        F.col("r") <= n_terms)
+    ranked = top_k_per_key(shared, ["query_id", "item_id"], [F.col("p").desc(), F.col("term").asc()], n_terms)
     terms = ranked.groupBy("query_id", "item_id").agg(
-        F.sort_array(F.collect_list(F.struct("r", "term"))).alias("_t")).select(
+        F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("_t")).select(
         "query_id", "item_id", F.col("_t.term").alias("explanation_terms"))
-    return pairs.select("query_id", "item_id").join(terms, ["query_id", "item_id"], "left").select(
+    return pairs.join(terms, ["query_id", "item_id"], "left").select(
         "query_id", "item_id", F.coalesce("explanation_terms", F.array().cast("array<string>")).alias(
             "explanation_terms"))
 
 
+# Items of one user's history that one task compares at once, and history rows of a task.
+HISTORY_SLICE = 4096
+HISTORY_ROWS = 65536
+
+
+def nearest_in_history(pairs: DataFrame, history: DataFrame, model: ContentModel) -> DataFrame:
+    """``(user_id, item_id, because_item_id, score)``: for each pair, the item of the user's
+    ``history (user_id, item_id)`` whose text is closest to the pair's item.
+
+    Ranked by cosine rounded as for lists, then ``because_item_id``; pairs whose
+    best rounded cosine is 0 give no row. Each user's vectors travel once, in slices if the
+    history is long, and the user's pairs go to every slice.
+    """
+    vectors = sparse_vectors(model.weights, "item_id").select("item_id", "t_idx", "t_w")
+    asked = pairs.select("user_id", "item_id").distinct()
+    seen = history.select("user_id", "item_id").distinct().join(asked.select("user_id").distinct(), "user_id", "left_semi")
+    slices = seen.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / HISTORY_SLICE).cast("int").alias("slices"))
+    groups = max(seen.sparkSession.sparkContext.defaultParallelism, -(-seen.count() // HISTORY_ROWS))
+    group = F.pmod(F.xxhash64("user_id", "slice"), F.lit(groups)).alias("group")
+    # Both sides take columns from the same tables, so that each needs its own names for them.
+    columns = [F.col(c).alias(c) for c in ("user_id", "slice", "item_id", "t_idx", "t_w")]
+    kept = seen.join(slices, "user_id").join(vectors, "item_id").withColumn(
+        "slice", F.pmod(F.xxhash64("item_id"), F.col("slices")).cast("int")).select(group, *columns)
+    wanted = asked.join(slices, "user_id").join(vectors, "item_id").withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(group, *columns)
+    nearest = wanted.groupBy("group").cogroup(kept.groupBy("group")).applyInPandas(
+        _nearest_by_user, "user_id string, item_id string, because_item_id string, score double")
+    return top_k_per_key(nearest, ["user_id", "item_id"], [score_key("score").desc(), F.col("because_item_id").asc()], 1).drop("rank")
+
+
+def _nearest_by_user(wanted: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
+    kept = kept.sort_values("item_id", kind="stable").reset_index(drop=True)
+    vectors = TextVectors(kept["t_idx"], kept["t_w"])
+    rows_of = kept.groupby(["user_id", "slice"]).indices
+    ids, found = kept["item_id"].to_numpy(object), []
+    for user, part, item, terms, weights in zip(*(wanted[c] for c in ("user_id", "slice", "item_id", "t_idx", "t_w"))):
+        rows = rows_of.get((user, part))
+        if rows is not None:
+            scores = vectors.products(*vectors.local(terms, weights), rows)
+            best = int(first_k(scores, 1)[0])
+            if round(scores[best], SCORE_DECIMALS) > 0:
+                found.append((user, item, ids[rows[best]], scores[best]))
+    return pd.DataFrame(found, columns=["user_id", "item_id", "because_item_id", "score"])
+
+
+def text_audience(items: DataFrame, profiles: DataFrame, known: DataFrame, k: int = 10) -> DataFrame:
+    """``(item_id, rank, user_id, score)``: the ``k`` users whose profile is closest to each item's text.
+
+    ``items (item_id, term_idx, weight)`` are unit vectors, ``profiles (user_id, term_idx, weight)``
+    of any length; ``known (user_id, item_id)`` pairs are left out, and so are users without a common term.
+    """
+    queries = sparse_vectors(items, "item_id").select(F.col("item_id").alias("qid"), "t_idx", "t_w", F.lit(1.0).alias("q_norm"))
+    users = sparse_vectors(profiles, "user_id").select(
+        F.col("user_id").alias("cid"), "t_idx", F.transform("t_w", lambda w: w / F.col("q_norm")).alias("t_w"))
+    top = blocked_top_k(queries, users, k, Scorer("text"), materialize=True,
+                        exclude=known.select(F.col("item_id").alias("qid"), F.col("user_id").alias("cid")))
+    return top.filter(score_key("score") > 0).select(
+        F.col("qid").alias("item_id"), F.col("rank").cast("int"), F.col("cid").alias("user_id"), "score")
+
+
 def recommend_for_users(user_ids: DataFrame, history: DataFrame, model: ContentModel, k: int = 10) -> DataFrame:
     """``(user_id, rank, item_id, score)``: for each requested user with a profile,
     the ``k`` covered items they have not seen, closest to the profile."""

@@ -403,6 +403,29 @@ WHERE r.user_id NOT IN (SELECT user_id FROM uv)"""
 RECOMMEND_ALL_USERS_SQL = _serving_blend_ctes("SELECT * FROM uv") + """
 SELECT user_id, rank, item_id, title, score, cf_contribution, cb_contribution FROM hybrid_rows"""
 
+EXPLAIN_USER_RECOMMENDATIONS_SQL = _serving_blend_ctes("SELECT * FROM uv") + """,
+common_terms AS (
+  SELECT r.user_id, r.item_id, w.term, round(p.weight * w.weight, 9) AS product
+  FROM hybrid_rows r JOIN weights w ON w.item_id = r.item_id JOIN f_profiles p ON p.user_id = r.user_id AND p.term = w.term
+  WHERE p.weight > 0 AND w.weight > 0
+),
+best_terms AS (
+  SELECT user_id, item_id, list(term ORDER BY product DESC, term)[1:3] AS explanation_terms FROM common_terms GROUP BY ALL
+),
+history_cosines AS (
+  SELECT r.user_id, r.item_id, h.item_id AS because_item_id, round(sum(a.weight * b.weight), 9) AS cosine
+  FROM hybrid_rows r JOIN prepared h ON h.user_id = r.user_id JOIN weights a ON a.item_id = r.item_id
+  JOIN weights b ON b.item_id = h.item_id AND b.term = a.term GROUP BY ALL
+),
+nearest AS (
+  SELECT * FROM history_cosines WHERE cosine > 0
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY cosine DESC, because_item_id) = 1
+)
+SELECT r.user_id, r.rank, r.item_id, coalesce(t.explanation_terms, []) AS explanation_terms, n.because_item_id,
+       d.title AS because_title
+FROM hybrid_rows r LEFT JOIN best_terms t ON t.user_id = r.user_id AND t.item_id = r.item_id
+LEFT JOIN nearest n ON n.user_id = r.user_id AND n.item_id = r.item_id LEFT JOIN docs d ON d.item_id = n.because_item_id"""
+
 BLEND_MODEL_IO_SQL = ALPHA_GRID_CTES_SQL + """,
 chosen AS (SELECT alpha FROM metrics WHERE ndcg >= (SELECT max(ndcg) FROM metrics) - 1e-12 ORDER BY alpha LIMIT 1),
 pop_counts AS (SELECT item_id, count(*) AS n FROM prepared GROUP BY item_id),

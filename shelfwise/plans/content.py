@@ -14,7 +14,7 @@ from ..functions.ranking import index_within_groups
 from ..operators import content as C
 from ..session import fresh_dir, job_dir
 from ..sources.tables import read_table, table_path
-from .preparation import CATALOG_CTES_SQL, PREPARED_CTES_SQL, _exists, cleaned_catalog, prepared_tables
+from .preparation import CATALOG_CTES_SQL, PREPARED_CTES_SQL, _exists, cleaned_catalog, cleaned_interactions, prepared_tables
 from ..operators.prepare import flatten_catalog
 
 
@@ -149,6 +149,21 @@ def content_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.recommend_for_users(users, history, model, 10)
 
 
+def cold_item_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each catalog item without factors, the 10 users whose text profile it fits best.
+
+    The factor model can't recommend such items, so nobody would ever see them. Their
+    terms are weighed with the stored model's vocabulary; users who reviewed the item are left out.
+    """
+    model = content_model(spark, data_dir)
+    new = _catalog_text(spark, data_dir).join(read_table(spark, data_dir, "item_vectors").select("item_id"), "item_id", "left_anti")
+    terms = C.tfidf(C.term_counts(C.tokenize(new, stop_words(spark, data_dir))), model.vocabulary)
+    profiles = C.user_profiles(prepared_tables(spark, data_dir).interactions, model)
+    known = cleaned_interactions(spark, data_dir).select("user_id", "item_id").join(new.select("item_id"), "item_id", "left_semi")
+    titles = cleaned_catalog(spark, data_dir).select("item_id", "title")
+    return C.text_audience(terms, profiles, known).join(titles, "item_id").select("item_id", "rank", "user_id", "title", "score")
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 def _text_model_ctes(docs: str) -> str:
@@ -258,6 +273,31 @@ profiles AS MATERIALIZED (
   GROUP BY c.user_id, w.term
 )"""
 
+COLD_ITEM_AUDIENCE_SQL = PROCESSED_DOCS_SQL + _PROFILE_CTES + """,
+new_tokens AS (
+  SELECT item_id, list_filter(regexp_extract_all(lower(coalesce(combined_text, '')), '[\\p{L}\\p{N}_]{2,}'),
+                              lambda x: NOT list_contains(stop_list.words, x)) AS tokens
+  FROM catalog, stop_list WHERE item_id NOT IN (SELECT item_id FROM item_vectors)
+),
+new_terms AS (
+  SELECT item_id, term, count(*) AS n FROM (
+    SELECT item_id, unnest(list_concat(tokens, list_transform(range(1, len(tokens)),
+                                       lambda i: tokens[i] || ' ' || tokens[i + 1]))) AS term
+    FROM new_tokens) GROUP BY item_id, term
+),
+new_raw AS (SELECT t.item_id, t.term, t.n * v.idf AS raw FROM new_terms t JOIN vocab v USING (term)),
+new_norm AS (SELECT item_id, sqrt(sum(raw * raw)) AS norm FROM new_raw GROUP BY item_id),
+p_norm AS (SELECT user_id, sqrt(sum(weight * weight)) AS norm FROM profiles GROUP BY user_id),
+fits AS (
+  SELECT r.item_id, p.user_id, sum(r.raw * p.weight) / any_value(n.norm) / any_value(u.norm) AS score
+  FROM new_raw r JOIN profiles p USING (term) JOIN new_norm n ON n.item_id = r.item_id JOIN p_norm u ON u.user_id = p.user_id
+  GROUP BY r.item_id, p.user_id
+)
+SELECT item_id, rank, user_id, title, score FROM (
+  SELECT f.*, CAST(row_number() OVER (PARTITION BY f.item_id ORDER BY round(score, 9) DESC, f.user_id) AS INTEGER) AS rank
+  FROM fits f ANTI JOIN deduped d ON d.item_id = f.item_id AND d.user_id = f.user_id WHERE round(score, 9) > 0)
+JOIN catalog USING (item_id) WHERE rank <= 10"""
+
 USER_PROFILES_SQL = PROCESSED_DOCS_SQL + _PROFILE_CTES + "\nSELECT user_id, term, weight FROM profiles WHERE weight > 0"
 
 CONTENT_RECOMMEND_SQL = PROCESSED_DOCS_SQL + _PROFILE_CTES + _USER_QUERIES_CTE + """,

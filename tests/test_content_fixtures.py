@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import content as C
 
@@ -60,3 +61,21 @@ def test_empty_vocabulary_is_an_error(spark):
     df = spark.createDataFrame([("x", "a b c"), ("y", "d e")], "item_id string, combined_text string")
     with pytest.raises(ValueError, match="empty vocabulary"):
         C.fit_content_model(df, [])
+
+
+def test_nearest_history_item_in_any_number_of_slices(spark, model, monkeypatch):
+    pairs = spark.createDataFrame([("u", "p4"), ("u", "p3"), ("v", "p2"), ("w", "p1")], "user_id string, item_id string")
+    history = spark.createDataFrame([("u", "p1"), ("u", "p2"), ("u", "p2"), ("v", "p3"), ("v", "unknown"), ("x", "p4")],
+                                    "user_id string, item_id string")
+    for size in (4096, 1):
+        monkeypatch.setattr(C, "HISTORY_SLICE", size)
+        rows = C.nearest_in_history(pairs, history, model).collect()
+        assert [(r.user_id, r.item_id, r.because_item_id, round(r.score, 6)) for r in rows] == [("u", "p4", "p1", 0.448981)]
+
+
+def test_audience_of_a_new_item(spark, model):
+    weights = model.weights.select("item_id", "term", "term_idx", "weight")
+    profiles = weights.filter("item_id <> 'p4'").select(F.col("item_id").alias("user_id"), "term_idx", (F.col("weight") * 3).alias("weight"))
+    known = spark.createDataFrame([("p2", "p1")], "user_id string, item_id string")
+    rows = C.text_audience(weights.filter("item_id = 'p1'"), profiles, known).collect()
+    assert [(r.item_id, r.rank, r.user_id, round(r.score, 9)) for r in rows] == [("p1", 1, "p1", 1.0)]
