@@ -13,7 +13,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,8 @@ from .common import stored
 # Elements that hold no article text, wherever they stand.
 SKIPPED_TAGS = frozenset("nav aside footer form button select textarea noscript template iframe svg object dialog".split())
 
-# Words in a class, id or role that mark menus, notices, adverts and reader comments.
+# Words in a class, id or role that mark menus, notices, adverts and reader comments. They don't
+# count against an element that holds the article itself.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav\w*|"
     r"newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
@@ -38,6 +40,12 @@ WHOLES = frozenset(["article", "main"])
 # Elements that begin and end a block of text.
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote table tr td th figure figcaption address hr title head html".split())
 
+# Elements without an end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+# What an open element ends with, though its end tag is missing: another one of its kind, unless the named element lies between.
+ENDED_BY = {"li": ("li", ("ul", "ol")), "td": ("td", ("table",)), "th": ("td", ("table",)), "tr": ("td", ("table",))}
+
 # A block that ends like a sentence and is no copyright line.
 _SENTENCE = re.compile(r"(?!.*(?:©|\bcopyright\b|\ball rights reserved\b)).*[.!?…。！？][\"'”’»)\]]*\Z", re.I | re.S)
 
@@ -48,21 +56,47 @@ _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
+class _Open(NamedTuple):
+    """An open element: its tag, its name in the path if it is a container, whether it is skipped, and the number of its mark."""
+
+    tag: str
+    name: str | None
+    skipped: bool = False
+    mark: int = 0
+
+
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text outside skipped elements, in page order.
 
     Each comes with the path of its containers and the characters of it that are
     links. Character references are decoded and white space becomes one space.
+    An element with a name that marks it as no part of the article is skipped,
+    unless it is or holds an ``article``, ``main`` or ``h1`` and has most of the
+    running text.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, its name in the path, skipped
+    articles: set[int] = set()
+    blocks = [b for b in _marked_blocks(page, articles) if articles.issuperset(b[3])]
+    running: Counter = Counter()
+    for _, text, link_chars, marks in blocks:
+        running.update(dict.fromkeys((0, *marks), max(0, len(text) - 2 * link_chars)))
+    return [(path, text, link_chars) for path, text, link_chars, marks in blocks if all(2 * running[m] > running[0] for m in marks)]
+
+
+def _marked_blocks(page: str, articles: set[int]) -> Iterator[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
+    """Blocks outside skipped tags, with the numbers of the marked elements around them.
+
+    The numbers of those that are or hold an ``article``, ``main`` or ``h1`` are added to ``articles``.
+    """
+    stack: list[_Open] = []
     path: tuple[str, ...] = ()
-    skipping, linked, link_chars, at = 0, False, 0, 0
+    marks: tuple[int, ...] = ()
+    skipping, linked, link_chars, at, last_mark = False, False, 0, 0, 0
     parts: list[str] = []
 
-    def block() -> Iterator[tuple[tuple[str, ...], str, int]]:
+    def block() -> Iterator[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield path, text, link_chars
+            yield path, text, link_chars, marks
 
     for token in _TOKEN.finditer(page):
         if not skipping and token.start() > at:
@@ -78,23 +112,43 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif tag == "br":
             parts.append(" ")
         holds = tag in CONTAINERS or tag in SKIPPED_TAGS
-        if holds or tag in BLOCKS:
+        breaks = holds or tag in BLOCKS
+        marked = not closing and tag not in VOID and tag not in ("html", "body") and any(
+            SKIPPED_NAMES.search(m[1] or m[2] or m[3] or "") for m in _NAME.finditer(names))
+        if breaks or marked or closing and stack and stack[-1].mark:
             yield from block()
             parts, link_chars = [], 0
-        marked = not closing and tag not in ("html", "body") and any(
-            SKIPPED_NAMES.search(m[1] or m[2] or m[3] or "") for m in _NAME.finditer(names))
+        before = len(stack)
         if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next((i for i in range(before - 1, -1, -1) if stack[i].tag == tag), None)
             if depth is not None:
                 del stack[depth:]
-        elif (holds or marked) and not names.endswith("/"):
-            own = _CLASS.search(names)
-            kind = re.sub(r"\d+", "#", " ".join(sorted((own[1] or own[2] or own[3] or "").lower().split()))) if own else ""
-            stack.append((tag, f"{tag}.{kind}" if kind else tag, marked or tag in SKIPPED_TAGS))
-        else:
+        elif breaks:
+            if stack and stack[-1].tag == "p":
+                stack.pop()
+            if tag in ENDED_BY:
+                kind, borders = ENDED_BY[tag]
+                for i in range(len(stack) - 1, -1, -1):
+                    if stack[i].tag == kind:
+                        del stack[i:]
+                    if i >= len(stack) or stack[i].tag in borders:
+                        break
+        if not closing and tag not in VOID and not names.endswith("/"):
+            if marked:
+                last_mark += 1
+            if tag in WHOLES or tag == "h1":
+                articles.update(o.mark for o in stack if o.mark)
+                if marked and tag in WHOLES:
+                    articles.add(last_mark)
+            if holds or marked or tag in ("ul", "ol", "table"):
+                own = _CLASS.search(names) if holds else None
+                kind = re.sub(r"\d+", "#", " ".join(sorted((own[1] or own[2] or own[3] or "").lower().split()))) if own else ""
+                stack.append(_Open(tag, (f"{tag}.{kind}" if kind else tag) if holds else None, tag in SKIPPED_TAGS, last_mark if marked else 0))
+        elif len(stack) == before:
             continue
-        skipping = sum(s[2] for s in stack)
-        path = tuple(s[1] for s in stack)
+        skipping = any(o.skipped for o in stack)
+        path = tuple(o.name for o in stack if o.name)
+        marks = tuple(o.mark for o in stack if o.mark)
     if not skipping:
         parts.append(page[at:])
     yield from block()
@@ -137,15 +191,21 @@ def _best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, ...
 
 def best_container(page: str) -> str | None:
     """Path of the article around the container with most running text; a container gets half of what its child holds."""
-    return ">".join(_best_path(list(text_blocks(page)))) or None
+    return ">".join(_best_path(text_blocks(page))) or None
 
 
 def main_text(page: str | None, path: str | None = None) -> str:
-    """Blocks within ``path``, two line feeds apart; within the page's own best container if it lacks the path."""
-    blocks = list(text_blocks(page or ""))
+    """Blocks within ``path``, two line feeds apart; within the page's own best container if it lacks the path.
+
+    Where the article stands directly in the page's body, the page's header is left out.
+    """
+    blocks = text_blocks(page or "")
 
     def within(container: tuple[str, ...]) -> list[str]:
-        return [text for own, text, _ in blocks if own[:len(container)] == container]
+        size = len(container)
+        bare = not container or container[-1].partition(".")[0] == "body"
+        return [text for own, text, _ in blocks if own[:size] == container and not (
+            bare and len(own) > size and own[size].partition(".")[0] == "header")]
 
     return "\n\n".join((path and within(tuple(path.split(">")))) or within(_best_path(blocks)))
 

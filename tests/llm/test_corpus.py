@@ -15,7 +15,7 @@ from shelfwise.llm.language import learn_languages, predict_languages
 from shelfwise.llm.mixing import mix_sources, repeat_documents, source_targets
 from shelfwise.llm.near_duplicates import bag_minhash, drop_duplicates, duplicate_classes
 from shelfwise.llm.neighbours import nearest_neighbours
-from shelfwise.llm.page_text import extract_pages, main_text
+from shelfwise.llm.page_text import best_container, extract_pages, main_text
 from shelfwise.llm.word_model import learn_words, score_words
 
 DOCS = "doc_id long, text string, source string, lang string"
@@ -121,6 +121,22 @@ def test_articles_in_several_containers_stay_whole(spark, kind):
     assert {r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()} == {text}
 
 
+# Made-up articles with elements that never close or have names like those of menus and adverts.
+KEPT = {
+    "void": f"<article><h1>Head</h1><img class='share-icon'><p>{LONG}</p><hr class=menu-line><input class=search><p>Below</p></article>",
+    "open paragraph": f"<article><h1>Head</h1><p class=notice>Ad<p>{LONG}<ul><li class=share>Tweet<li>Below</ul></article>",
+    "marked article": f"<article class='post tag-search'><h1>Head</h1><p>{LONG}</p><p>Below</p></article><div class=comments>{LONG * 3}</div>",
+    "marked wrapper": f"<div class='social-news'><article><h1>Head</h1><p>{LONG}</p><div class=promo>Buy</div><p>Below</p></article></div>",
+    "bare": f"<header><p>Site. Welcome.</p></header><h1>Head</h1><p>{LONG}</p><div class=ad>Buy</div><p>Below</p>",
+}
+
+
+@pytest.mark.parametrize("kind", KEPT)
+def test_articles_survive_odd_markup(kind):
+    page = f"<html><body><nav>Menu</nav>{KEPT[kind]}<footer>Foot</footer></body></html>"
+    assert main_text(page) == main_text(page, best_container(page)) == f"Head\n\n{LONG.strip()}\n\nBelow"
+
+
 def test_host_outvotes_a_misleading_page(spark):
     def page(article: str, box: str) -> str:
         return f"<body><div class='box b1'><p>{box}</p></div><div class='story'><p>{article}</p></div></body>"
