@@ -41,17 +41,23 @@ SWITCH = 12.0
 
 UNKNOWN = "und"
 
+# Letters are counted in this many cells where unknown languages are told apart.
+LETTER_CELLS = 1 << 16
+
 # Numbers in a block of word scores, and in a group of texts walked together.
 _BLOCK = 1 << 21
 
 
 @dataclass
 class LanguageModel:
-    """``triples``: log probability by cell and language; ``scripts``: languages in question by script."""
+    """``triples``: log probability by cell and language; ``scripts``: languages in question by
+    script; ``letters``: log probability of single letters in any language, if unknown
+    languages are told apart."""
 
     languages: list[str]
     triples: np.ndarray
     scripts: np.ndarray
+    letters: np.ndarray | None = None
 
 
 @lru_cache(maxsize=1)
@@ -74,22 +80,28 @@ def _letters(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at - 1, (mixed * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - CELLS.bit_length() + 1), codes[at]
 
 
-def learn_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def learn_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang", tell_unknown: bool = False) -> LanguageModel:
     """Count letter triples and scripts by language over all rows that name one.
 
     Rows without text or language are left out. The counts are summed in Spark;
-    their number is bounded by cells times languages.
+    their number is bounded by cells times languages. With ``tell_unknown`` the model also
+    labels words ``und``: those whose letters are likelier one by one than as
+    triples of any language.
     """
-    size = CELLS + len(SCRIPT_STARTS)
+    size = CELLS + len(SCRIPT_STARTS) + LETTER_CELLS * tell_unknown
+    scripts_end = CELLS + len(SCRIPT_STARTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                _, cells, codes = _letters(text)
+                cells_at, cells, codes = _letters(text)
                 own = counts.setdefault(lang, np.zeros(size, np.int64))
                 own[:CELLS] += np.bincount(cells, minlength=CELLS)
-                own[CELLS:] += np.bincount(np.searchsorted(SCRIPT_STARTS, codes, "right") - 1, minlength=size - CELLS)
+                own[CELLS:scripts_end] += np.bincount(np.searchsorted(SCRIPT_STARTS, codes, "right") - 1, minlength=len(SCRIPT_STARTS))
+                if tell_unknown:
+                    own[scripts_end:] += np.bincount(codes % LETTER_CELLS, minlength=LETTER_CELLS)
+                    own[scripts_end] += _words_in(cells_at)  # the border of a word counts as a letter
         for lang, own in counts.items():
             cells = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(cells)), pa.array(cells.astype(np.int32)), pa.array(own[cells])],
@@ -100,10 +112,25 @@ def learn_languages(df: DataFrame, text_col: str = "text", lang_col: str = "lang
     languages = sorted(sums["lang"].unique())
     table = np.zeros((size, len(languages)))
     table[sums["cell"].to_numpy(int), np.searchsorted(languages, sums["lang"].to_numpy(str)) if languages else []] = sums["n"]
-    triples, scripts = table[:CELLS] + 0.5, table[CELLS:]
+    triples, scripts, letters = table[:CELLS] + 0.5, table[CELLS:scripts_end], table[scripts_end:].sum(axis=1) + 0.5
     share = scripts / np.maximum(scripts.sum(axis=0), 1)
     logs = np.log(triples / triples.sum(axis=0)) if languages else triples
-    return LanguageModel(languages, logs.astype(np.float32), share >= SCRIPT_SHARE)
+    return LanguageModel(languages, logs.astype(np.float32), share >= SCRIPT_SHARE,
+                         np.log(letters / letters.sum()).astype(np.float32) if tell_unknown else None)
+
+
+def _words_in(at: np.ndarray) -> int:
+    """Number of words whose letters have these places."""
+    return int((np.diff(at, prepend=-2) != 1).sum())
+
+
+def _plain_scores(at: np.ndarray, codes: np.ndarray, first: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """How likely each word's triples are if letters follow each other by chance, or all triples are alike."""
+    own = letters[codes % LETTER_CELLS]
+    joined = np.diff(at) == 1
+    before = np.concatenate([letters[:1], np.where(joined, own[:-1], letters[0])])
+    after = np.concatenate([np.where(joined, own[1:], letters[0]), letters[:1]])
+    return np.add.reduceat(np.maximum(before + own + after, -np.log(CELLS)), first)
 
 
 def _word_scores(text: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +147,11 @@ def _word_scores(text: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarra
         scores[begin:end] = np.add.reduceat(model.triples[cells[letters]], first[begin:end] - first[begin], axis=0)
         begin = end
     asked = model.scripts[np.searchsorted(SCRIPT_STARTS, codes[first], "right") - 1]
+    if model.letters is not None and len(first):
+        scores[~asked] -= 100.0
+        unknown = _plain_scores(at, codes, first, model.letters)
+        unknown[0] -= SWITCH  # a text is in a known language unless its letters speak against it
+        return at[first], lengths, np.hstack([scores, unknown[:, None]])
     scores[~asked & asked.any(axis=1, keepdims=True)] -= 100.0
     scores[~asked.any(axis=1)] = 0.0
     return at[first], lengths, scores
@@ -160,8 +192,9 @@ def predict_languages(df: DataFrame, model: LanguageModel, text_col: str = "text
     ``spans`` lists the language, first character and end of each part.
     ``lang_pred`` is the language with most letters and ``score`` their share;
     ``und`` and 0 where the text is null or has no letter, or no language was
-    learned. Columns of these names are replaced; other columns and repeated
-    rows stay.
+    learned. A model that tells unknown languages apart also labels parts in none of
+    its languages ``und``. Columns of these names are replaced; other columns and
+    repeated rows stay.
     """
     added = ("lang_pred", "score", "spans")
     kept = [c for c in df.columns if c not in added]

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import known_language
 from shelfwise.llm.fingerprints import K, fingerprint, likeness, syncmers, with_next
 from shelfwise.llm.language import learn_languages, predict_languages
@@ -171,10 +172,38 @@ def test_texts_in_several_languages_stay(spark):
     rows = [(i, " ".join(words(random, 40, kinds[i % 3])), None, f"x{i % 3}") for i in range(60)]
     shared = " ".join(" ".join(words(random, 30, letters)) for letters in kinds)
     rows += [(100, shared, None, None), (101, "12 !", None, None), (102, None, None, None), (103, "", None, None)]
-    docs = spark.createDataFrame(rows, DOCS)
+    rows += [(200 + i, " ".join(words(random, 40, letters)), None, None) for i, letters in enumerate(["ghijkl", "กขคงจ", "aebdoc"])]
+    docs = spark.createDataFrame([(*r, 42.0, "own") for r in rows], DOCS + ", score double, document string")
     kept = known_language(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [*range(60), 100]
+    found = kept.collect()
+    assert sorted(r.doc_id for r in found) == [*range(60), 100, 202]  # the last one uses the first language's letters
+    assert {(r.score, r.document) for r in found} == {(42.0, "own")}
+
+
+def test_pipeline_from_documents_to_ids(spark, tmp_path):
+    """All stages over made-up documents with columns of clashing names."""
+    random = np.random.default_rng(16)
+    kinds = {"xa": "abcdeo", "xb": "uvwxyz"}
+    rows = [(i, " ".join(words(random, 40, kinds[lang])), f"s{i % 2}", lang, 7, "own") for i, lang in enumerate(["xa", "xb"] * 40)]
+    rows += [(100 + i, rows[i][1] + (" more" if i % 2 else ""), "s0", None, 7, "own") for i in range(6)]
+    rows += [(200, " ".join(words(random, 40, "ghijkl")), "s1", None, 7, "own"), (201, None, None, None, 7, "own"), (202, "", "s1", "xa", 7, "own")]
+    spark.createDataFrame(rows, DOCS + ", text_hash int, spans string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1), (2, 0), (2, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    done = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in done} <= set(range(80)) and len({r.doc_id for r in done}) > 50
+    assert all(r.text_hash == 7 and r.spans == "own" and r.text == rows[r.doc_id][1] and len(r.token_ids) >= 40 for r in done)
+    taken = sum(len(r.text.split()) for r in done)
+    assert abs(taken - 1.5 * 80 * 40) <= 2 * 40
+
+
+def test_near_copies_without_ids_are_linked(spark):
+    random = np.random.default_rng(17)
+    base = words(random, 200)
+    chain = [" ".join(["new"] * n + base[n:]) for n in (0, 12, 24)]  # only neighbours are alike
+    rows = [(1, chain[0], None, None), (None, chain[1], None, None), (3, chain[2], None, None), (4, " ".join(words(random, 200)), None, None)]
+    got = {r.doc_id: r.class_id for r in duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: 1, None: 1, 3: 1, 4: 4}
 
 
 # ---- neighbours ------------------------------------------------------------
