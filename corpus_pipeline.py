@@ -19,16 +19,19 @@ from shelfwise.llm.word_bpe import encode_words
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which no part is in a known language.
+    """Drop documents of which less than a quarter is in known languages; a mix of these stays.
 
     The model learns from all documents that name their language; if none does,
     only documents without a letter go.
     """
-    model = learn_languages(docs)
+    model = learn_languages(docs, tell_unknown=True)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    named = predict_languages(docs, model)
-    return named.filter(F.exists("spans", lambda span: span["lang"] != UNKNOWN)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # All columns travel as one, so that none clashes with the names of the labels.
+    named = predict_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+    length = F.aggregate("spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    unknown = F.aggregate("spans", F.lit(0), lambda n, span: n + F.when(span["lang"] == UNKNOWN, span["end"] - span["start"]).otherwise(0))
+    return named.filter((length > 0) & (4 * unknown <= 3 * length)).select("document.*")
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
