@@ -21,7 +21,7 @@ from .piece_counts import count_pieces
 from .sentence_pieces import encode_pieces
 from .token_files import read_token_files, write_token_files
 from .vector_codes import compress_vectors
-from .word_bpe import decode_words, encode_words
+from .word_bpe import encode_words
 from .word_model import learn_words, score_words
 
 
@@ -85,9 +85,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    path = tokenizer_path("word_bpe_49k.json")
-    ids = encode_words(_table(spark, data_dir, "documents").select("doc_id", "text"), path).select("doc_id", "token_ids")
-    return decode_words(ids, path).select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_words(docs, tokenizer_path("word_bpe_49k.json"), decoded_col="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

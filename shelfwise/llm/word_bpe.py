@@ -40,6 +40,10 @@ WORDS_KEPT = 300_000
 _UNSETTLED = re.compile("[^\x00-\u024f\u0400-\u045f\u2010-\u2027\u20ac]")
 
 
+# Texts of these characters alone are only lower-cased, if the file's normal form does no more to them.
+_PRINTABLE = re.compile(r"[\t\n\r -~]*\Z")
+
+
 def byte_symbols() -> list[str]:
     """The visible character that stands for each byte in byte-level vocabularies.
 
@@ -110,7 +114,7 @@ class MergeAutomaton:
         The longest arc is tried first. A place from which no path reaches the
         end is marked, since every path to it ends in the same state.
         """
-        n, path, ends, dead, starts = len(word), [], [], set(), self.starts
+        n, path, ends, dead, starts, arcs = len(word), [], [], set(), self.starts, self.arcs
         at, upto = 0, n
         while at < n:
             labels = []
@@ -123,7 +127,8 @@ class MergeAutomaton:
                 elif end == n:
                     labels.append((n, starts.get(word[at:] + self.word_end, -1)))
             for end, token in reversed(labels):
-                if token >= 0 and end not in dead and (not path or self.arc(path[-1], token)):
+                if token >= 0 and end not in dead and (
+                        not path or arcs.get(path[-1] << 32 | token) or self.arc(path[-1], token)):
                     path.append(token)
                     ends.append(end)
                     at, upto = end, n
@@ -159,6 +164,8 @@ class WordTokenizer:
         self.added = {t["content"]: (t["id"],) for t in added}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if added else None
         self.rules = Tokenizer.from_file(tokenizer_file)
+        printable = "".join(map(chr, range(33, 127)))
+        self.lowers = self.rules.normalizer.normalize_str(printable) == printable.lower()
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = byte_symbols()
         self.words = Remembered(self._encode_words, WORDS_KEPT)
@@ -179,6 +186,9 @@ class WordTokenizer:
             if piece in self.added:
                 words.append(piece)
                 continue
+            if self.lowers and piece.isascii() and _PRINTABLE.match(piece):
+                words += self.pattern.findall(piece.lower())
+                continue
             plain = self.rules.normalizer.normalize_str(piece)
             if _UNSETTLED.search(plain):
                 words += [plain[a:b] for _, (a, b) in self.rules.pre_tokenizer.pre_tokenize_str(plain)]
@@ -212,11 +222,14 @@ def _schema(df: DataFrame, name: str, kind: str) -> str:
     return ", ".join([*kept, f"`{name}` {kind}"])
 
 
-def encode_words(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode_words(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids_col: str = "token_ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """``df`` with the token ids of every whole text in ``ids_col``.
 
-    Null, empty and blank texts give an empty list. A column that already has
-    the new column's name is replaced; all other columns and repeated rows stay.
+    With ``decoded_col``, that column gets the text that the ids decode to, in
+    the same pass. Null, empty and blank texts give an empty list. A column that
+    already has a new column's name is replaced; all other columns and repeated
+    rows stay.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,10 +240,16 @@ def encode_words(df: DataFrame, tokenizer_file: str, text_col: str = "text", ids
                 ids = tokenizer.encode(some.column(at).to_pylist())
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
-                yield _with_column(some, ids_col, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+                some = _with_column(some, ids_col, lists)
+                yield _with_column(some, decoded_col, tokenizer.decode(lists)) if decoded_col else some
 
     at = df.columns.index(text_col)
-    return df.mapInArrow(run, _schema(df, ids_col, "array<int>"))
+    schema = _schema(df, ids_col, "array<int>")
+    if decoded_col:
+        kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in (ids_col, decoded_col)]
+        schema = ", ".join([*kept, f"`{ids_col}` array<int>", f"`{decoded_col}` string"])
+    return df.mapInArrow(run, schema)
 
 
 def decode_words(df: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:

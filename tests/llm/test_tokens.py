@@ -130,6 +130,8 @@ def test_words_are_encoded_and_decoded_as_the_library_does(docs):
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == library.decode(row.token_ids, skip_special_tokens=False)
+    once = encode_words(docs, path, decoded_col="n_tokens").collect()
+    assert [(r.token_ids, r.n_tokens) for r in once] == [(r.token_ids, r.decoded) for r in rows]
     assert encode_words(docs.limit(0), path).count() == 0
 
 
