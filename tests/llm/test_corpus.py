@@ -69,12 +69,28 @@ def test_classes_equal_brute_force(spark):
 
     for i in range(len(texts)):
         for j in range(i):
-            if similarity(bags[i], bags[j]) >= 0.8:
+            if similarity(bags[i], bags[j]) >= 0.5:
                 a, b = sorted((top(i), top(j)))
                 parent[b] = a
     assert got == {i: top(i) for i in range(len(texts))} | {900: 900, 901: 901, 902: 902}
 
 
+def test_copies_edited_apart_are_one_class(spark):
+    random = np.random.default_rng(23)
+    texts = []
+    for _ in range(3):
+        base = words(random, 200)
+        for _ in range(15):  # six words changed, in other places each time
+            copy = list(base)
+            for at in random.choice(200, 6, replace=False):
+                copy[at] = words(random, 1)[0]
+            texts.append(" ".join(copy))
+    assert max(similarity(bag(a), bag(b)) for a, b in zip(texts, texts[1:])) < 0.8
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.class_id for r in duplicate_classes(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: i - i % 15 for i in range(45)}
+
+
 def test_one_document_of_each_class_stays(spark):
     text = " ".join(words(np.random.default_rng(7), 30))
     rows = [(4, text, "a", "en"), (2, text.upper(), "b", "en"), (2, "another text", "b", "en"), (9, "x y", None, None), (9, "x y", None, None), (None, None, None, None)]
