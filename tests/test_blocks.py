@@ -80,6 +80,24 @@ def test_all_pairs_and_full_exclusion(spark, chunks):
     assert blocked_top_k(q, c, 10, Scorer("dot"), exclude=x).count() == 0
 
 
+def test_all_pairs_leave_a_task_in_small_batches():
+    import pyarrow as pa
+
+    from shelfwise.operators.blocks import PAIRS_AT_ONCE, _score_lists
+
+    n_q, n_c = 700, 5000
+    rows = pa.RecordBatch.from_pydict({
+        "qid": [f"q{i}" for i in range(n_q)] + ["q3"] + [None] * n_c, "cid": [None] * (n_q + 1) + [f"c{j}" for j in range(n_c)],
+        "x_cid": [None] * n_q + ["c4999"] + [None] * n_c, "is_candidate": [False] * (n_q + 1) + [True] * n_c,
+        "vec": [[float(i)] for i in range(n_q)] + [None] + [[float(j)] for j in range(n_c)], "bias": [0.5] * (n_q + 1 + n_c)})
+    sizes, last = [], {}
+    for batch in _score_lists(Scorer("dot"))(iter([rows])):
+        sizes.append(len(batch["cid"].flatten()))
+        last |= {q: (c[-1], s[-1]) for q, c, s in zip(*(batch[name].to_pylist() for name in ("qid", "cid", "score")))}
+    assert sum(sizes) == n_q * n_c - 1 and max(sizes) <= PAIRS_AT_ONCE
+    assert last["q2"] == ("c4999", 9999.0) and last["q3"] == ("c4998", 14995.0)
+
+
 def test_auc_counts_strictly_lower_negatives(spark):
     q = spark.createDataFrame([("u", [1.0], 0.0)], "qid string, vec array<float>, bias double")
     c = spark.createDataFrame([(i, [float(s)], 0.0) for i, s in [("a", 3), ("b", 2), ("c", 2), ("d", 1)]],
