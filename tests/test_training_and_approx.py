@@ -114,3 +114,14 @@ def test_ranking_factors_cover_ids_without_a_positive(spark):
     model = train_warp(rows, WarpSettings(rank=4, epochs=1))
     assert sorted(r.user_id for r in model.users.collect()) == ["u1", "u2", "u3"]
     assert sorted((r.item_id, len(r.features)) for r in model.items.collect()) == [("i1", 4), ("i2", 4), ("i3", 4)]
+
+
+def test_split_buckets_give_the_same_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(f"i{j:03d}", v.tolist()) for j, v in enumerate(rng.standard_normal((300, 6)))]
+    vectors = spark.createDataFrame(rows, "item_id string, features array<float>").selectExpr("*", "0D AS bias")
+    queries = vectors.filter("item_id < 'i040'").selectExpr("item_id AS query_id")
+    whole = A.lsh_similar(queries, vectors, "item_id", 5, tables=4, bits=2).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(A, "BUCKET_ROWS", 50)
+    split = A.lsh_similar(queries, vectors, "item_id", 5, tables=4, bits=2).orderBy("query_id", "rank").collect()
+    assert len(whole) == 200 and [r[:3] for r in split] == [r[:3] for r in whole]
