@@ -108,6 +108,37 @@ def test_auc_counts_strictly_lower_negatives(spark):
     assert abs(auc - (2 + 1) / (2 * 2)) < 1e-12
 
 
+@pytest.mark.parametrize("many", [50, 3])
+def test_auc_of_many_blocks_equals_brute_force(spark, monkeypatch, many):
+    import shelfwise.operators.blocks as blocks
+
+    monkeypatch.setattr(blocks, "MANY_LIMITS", many)
+    rng = np.random.default_rng(4)
+    # Small whole numbers, so that many scores are equal.
+    qv, cv, qb, cb = (rng.integers(-2, 3, size).astype(float) for size in ((9, 2), (40, 2), 9, 40))
+    scores = qv @ cv.T + qb[:, None] + cb
+    positive, other = rng.random(scores.shape) < 0.15, rng.random(scores.shape) < 0.1
+    q = spark.createDataFrame([(f"q{i}", v.tolist(), float(b)) for i, (v, b) in enumerate(zip(qv, qb))], "qid string, vec array<float>, bias double")
+    c = spark.createDataFrame([(f"c{j}", v.tolist(), float(b)) for j, (v, b) in enumerate(zip(cv, cb))], "cid string, vec array<float>, bias double")
+    pos = spark.createDataFrame([(f"q{i}", f"c{j}", float(scores[i, j])) for i, j in np.argwhere(positive)], "qid string, cid string, key double")
+    excluded = spark.createDataFrame([(f"q{i}", f"c{j}") for i, j in np.argwhere(positive | other)], "qid string, cid string")
+    want = {f"q{i}": np.mean(scores[i, positive[i]][:, None] > scores[i, ~(positive | other)[i]]) for i in range(9) if positive[i].any()}
+    for size in (4, 1000):
+        got = {r.qid: r.auc for r in blocked_auc(q, c, pos, excluded, query_block=size, candidate_block=size).collect()}
+        assert got == pytest.approx(want)
+
+
+def test_auc_hands_on_one_row_for_each_query_of_a_block():
+    import pandas as pd
+
+    from shelfwise.operators.blocks import _count_below
+
+    q = pd.DataFrame({"qid": ["u"] * 4, "vec": [[1.0], None, None, None], "bias": [0.5, None, None, None],
+                      "x_cid": [None, None, None, "c9"], "p_key": [None, 9.5, 4.5, None]})
+    c = pd.DataFrame({"cid": [f"c{j}" for j in range(10)], "vec": [[float(j)] for j in range(10)], "bias": 0.0})
+    assert _count_below(q, c).to_dict("records") == [{"qid": "u", "p": 2, "below": 9 + 4, "n_neg": 9}]
+
+
 def _grouped_catalog(rng, n):
     """Made-up items in 20 groups, with factors and text that go by the group."""
     group = rng.integers(0, 20, n)
