@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -415,3 +416,14 @@ def test_scores_equal_plain_counting(spark):
         assert r.score == pytest.approx(sum(math.log10(chance(a, b, w)) for a, b, w in zip(["<s>", "<s>", *tokens], ["<s>", *tokens], tokens)))
     empty = score_words(rows, learn_words(train.limit(0))).collect()
     assert len(empty) == len(asked) and all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
+
+
+def test_word_model_files_stay_small(spark, tmp_path):
+    random = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in random.integers(0, 5000, 2000)) for _ in range(150)]
+    spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS).write.parquet(f"{tmp_path}/texts")
+    model = learn_words(spark.read.parquet(f"{tmp_path}/texts"))
+    size = sum(f.stat().st_size for f in Path(model.folder.removeprefix("file:")).rglob("*") if f.is_file())
+    assert model.tokens == 150 * 2001
+    # Nearly all triples differ here, which takes the most room.
+    assert size < 20 * model.tokens
