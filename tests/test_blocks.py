@@ -187,3 +187,16 @@ def test_scored_share_falls_as_the_catalog_grows(spark, tmp_path):
         assert effort["pairs"] == 100 * n
         shares.append(effort["scored"] / effort["pairs"])
     assert shares[1] < 0.7 * shares[0] < 0.2
+
+
+def test_a_blend_led_by_text_scores_few_pairs_in_full():
+    import pandas as pd
+
+    from shelfwise.operators.blocks import _bounded_block
+
+    c = pd.DataFrame(_grouped_catalog(np.random.default_rng(13), 3000), columns=["cid", "vec", "bias", "t_idx", "t_w"])
+    q = c[:50].rename(columns={"cid": "qid"}).assign(q_norm=1.0, has_vec=True)
+    none = np.zeros(0, np.int64)
+    found = _bounded_block(Scorer("blend", alphas=[0.1], lo=-5.0, hi=25.0), 10, q.assign(floor=np.nan), c, none, none)
+    assert len(found) == 50 * 10 + 1
+    assert found["score"].iloc[-1] < 0.05 * found["key"].iloc[-1]
